@@ -80,17 +80,18 @@ def public_provenance(members: DataFrame, gfiles: DataFrame, publishers: DataFra
     )
 
 
-def latest_value(members: DataFrame, quads: DataFrame, predicate: str, out: str, trim: bool = False) -> DataFrame:
+def latest_value(members: DataFrame, quads: DataFrame, predicate: str, out: str, trim: bool = False,
+                 record_tiebreak: bool = True) -> DataFrame:
     """Per entity, the `predicate` value of the member with the latest time.
 
     `members` holds `(entity, g, record, time)`.  Ties on time go to the
-    greatest record IRI, then the greatest value; NULL times rank last.  A
-    partial `max` over a struct, so a huge entity is reduced map-side.
+    greatest record IRI (when `record_tiebreak`), then the greatest value;
+    NULL times rank last.  A partial `max` over a struct, so a huge entity is
+    reduced map-side and never gathered in one place.
     """
     vals = quads.where(F.col("p") == predicate).select("g", F.col("s").alias("record"), F.col("o").alias("v"))
     joined = members.join(vals, ["g", "record"])
-    best = joined.groupBy("entity").agg(
-        F.max(F.struct(F.col("time").isNotNull().alias("has"), "time", "record", "v")).alias("b")
-    )
+    order = [F.col("time").isNotNull().alias("has"), "time"] + (["record"] if record_tiebreak else []) + ["v"]
+    best = joined.groupBy("entity").agg(F.max(F.struct(*order)).alias("b"))
     v = F.col("b.v")
     return best.select("entity", (F.trim(v) if trim else v).alias(out))

@@ -150,9 +150,13 @@ def drop_graphs(store: DataFrame, pattern: str) -> tuple[DataFrame, DataFrame]:
 
 
 def write_store(store: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a quad store partitioned by graph, so replacing a graph rewrites only its folder."""
+    """Write a quad store partitioned by graph, so replacing a graph rewrites only its folder.
+
+    Range partitioning on `(g, s)` splits a graph that holds a large share of
+    all quads over many tasks and files instead of one.
+    """
     (
-        store.repartition("g")
+        store.repartitionByRange("g", "s")
         .sortWithinPartitions("g", "p", "s")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

@@ -19,14 +19,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`, also set as the checkpoint dir."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by `spark.checkpoint.dir` (or the context's checkpoint dir).
+
+    The same folder is made the checkpoint dir when none is set yet.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example an HDFS or object-store folder) before running jobs that write"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
