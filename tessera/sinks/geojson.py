@@ -29,8 +29,9 @@ def point_geometry_from_wkt(text: Column) -> Column:
     return F.when((k == "POINT") & p.isNotNull(), wkt.point_geojson(p[0][0][0][0], p[0][0][0][1]))
 
 
-def feature_text(df: DataFrame, geometry_col: str = "geometry", id_col: str | None = None) -> Column:
-    """One GeoJSON Feature per row: the geometry JSON text, and all other columns as properties."""
+def feature_text(df: DataFrame, geometry_col: str = "geometry", id_col: str | None = None,
+                 properties_col: str | None = None) -> Column:
+    """One GeoJSON Feature per row: the geometry JSON text, and all other columns (or a map) as properties."""
     props = [c for c in df.columns if c != geometry_col]
     parts = [F.lit('{"type":"Feature",')]
     if id_col:
@@ -39,7 +40,8 @@ def feature_text(df: DataFrame, geometry_col: str = "geometry", id_col: str | No
         F.lit('"geometry":'),
         F.coalesce(F.col(geometry_col), F.lit("null")),
         F.lit(',"properties":'),
-        F.to_json(F.struct(*[F.col(c) for c in props])) if props else F.lit("{}"),
+        F.to_json(F.col(properties_col)) if properties_col
+        else (F.to_json(F.struct(*[F.col(c) for c in props])) if props else F.lit("{}")),
         F.lit("}"),
     ]
     return F.concat(*parts)
@@ -60,7 +62,8 @@ def _frame(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"value": [_TAIL]})
 
 
-def write_feature_collection(features: DataFrame, path: str, geometry_col: str = "geometry", id_col: str | None = None) -> None:
+def write_feature_collection(features: DataFrame, path: str, geometry_col: str = "geometry", id_col: str | None = None,
+                             properties_col: str | None = None) -> None:
     """Write `features` as FeatureCollection text files, one valid collection per part file."""
-    lines = features.select(feature_text(features, geometry_col, id_col).alias("value"))
+    lines = features.select(feature_text(features, geometry_col, id_col, properties_col).alias("value"))
     lines.mapInPandas(_frame, "value string").write.mode("overwrite").text(path)

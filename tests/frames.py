@@ -52,7 +52,7 @@ def norm_value(v):
     if isinstance(v, dict):
         return ("map", tuple(sorted((norm_value(k), norm_value(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):
-        return tuple(norm_value(x) for x in v)
+        return ("map", tuple(sorted((k, norm_value(x)) for k, x in v.asDict().items())))
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x) for x in v)
     return v
