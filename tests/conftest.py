@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def _data_root() -> str:
+def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
@@ -18,6 +18,7 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    os.environ.setdefault("TZ", "UTC")
     scratch = tempfile.mkdtemp(prefix="tessera-test-")
     session = (
         SparkSession.builder.master("local[8]")
@@ -37,17 +38,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(_data_root(), "sf0.01")
+def sf0001() -> str:
+    return os.path.join(data_root(), "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(_data_root(), "sf0.001")
+def sf001() -> str:
+    return os.path.join(data_root(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(_data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(_data_root(), "odd")
-    ) else os.path.join(_data_root(), "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    here = os.path.join(data_root(), "odd")
+    return here if os.path.isdir(here) else os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
