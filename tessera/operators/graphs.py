@@ -149,6 +149,15 @@ def drop_graphs(store: DataFrame, pattern: str) -> tuple[DataFrame, DataFrame]:
     return store.where(~hit), report
 
 
+def replace_in_store(new: DataFrame, store_path: str) -> None:
+    """Replace, in a graph-partitioned store, exactly the graphs present in `new`.
+
+    Dynamic partition overwrite rewrites only the folders of the graphs being
+    written; every other graph's files are left as they are.
+    """
+    write_store(new.select(*QUAD_COLUMNS), store_path)
+
+
 def write_store(store: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a quad store partitioned by graph, so replacing a graph rewrites only its folder.
 

@@ -89,8 +89,13 @@ def _file_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def direct_map_event_rows(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
-    """Raw-graph triples of every event row: ownership plus one triple per non-NULL cell."""
+def direct_map_event_rows(spark: SparkSession, tables_dir: str, write: bool = True,
+                          store_path: str | None = None) -> DataFrame:
+    """Raw-graph triples of every event row: ownership plus one triple per non-NULL cell.
+
+    When writing, each produced raw graph replaces its namesake in the store
+    at `store_path` (a new store under the shared folder when None).
+    """
     ev = _events(spark, tables_dir).dropDuplicates(["file_id", "row_num"])
     rows = ev.join(_file_ids(spark, tables_dir), "file_id")
     quads = tb.table_to_triples(
@@ -98,7 +103,7 @@ def direct_map_event_rows(spark: SparkSession, tables_dir: str, write: bool = Tr
         N.o("belongs_to_archiveItem"),
     ).distinct()
     if write:
-        gr.write_store(quads, new_output_dir(spark, "direct_map_event_rows"))
+        gr.replace_in_store(quads, store_path or new_output_dir(spark, "direct_map_event_rows"))
     return quads
 
 
@@ -129,8 +134,14 @@ def event_triples(rows: DataFrame) -> DataFrame:
     return out.where(F.col("o").isNotNull() & (F.trim("o") != ""))
 
 
-def map_event_rows_to_graph(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
-    """Clean event rows and map them to Event triples in each file's mapped graph."""
+def map_event_rows_to_graph(spark: SparkSession, tables_dir: str, write: bool = True,
+                            store_path: str | None = None) -> DataFrame:
+    """Clean event rows and map them to Event triples in each file's mapped graph.
+
+    When writing, the produced graphs replace their namesakes in the
+    graph-partitioned store at `store_path` (a new store under the shared
+    folder when None); other graphs of the store are not touched.
+    """
     ev = _events(spark, tables_dir).dropDuplicates(["file_id", "row_num"])
     rows = ev.join(_file_ids(spark, tables_dir), "file_id").select(
         ids.mapped_graph(F.col("tid")).alias("g"),
@@ -139,10 +150,7 @@ def map_event_rows_to_graph(spark: SparkSession, tables_dir: str, write: bool =
     )
     quads = event_triples(rows).distinct()
     if write:
-        store = read_table(spark, tables_dir, "quads")
-        path = new_output_dir(spark, "map_event_rows_to_graph")
-        gr.write_store(store, path)
-        gr.write_store(quads, path)
+        gr.replace_in_store(quads, store_path or new_output_dir(spark, "map_event_rows_to_graph"))
     return quads
 
 

@@ -254,7 +254,7 @@ def drop_graphs_by_pattern(spark: SparkSession, tables_dir: str, pattern: str =
     return report
 
 
-def replace_graphs(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
+def replace_graphs(spark: SparkSession, tables_dir: str, write: bool = True, store_path: str | None = None) -> DataFrame:
     """Replace the graphs whose name ends in hex digit 0-7 with a trimmed copy of themselves.
 
     The new contents are the distinct quads of those graphs with literal
@@ -270,9 +270,7 @@ def replace_graphs(spark: SparkSession, tables_dir: str, write: bool = True) ->
     )
     result = gr.replace_graphs(store, new)
     if write:
-        path = new_output_dir(spark, "replace_graphs")
-        gr.write_store(store, path)
-        gr.write_store(new.distinct(), path)
+        gr.replace_in_store(new.distinct(), store_path or new_output_dir(spark, "replace_graphs"))
     return result
 
 
