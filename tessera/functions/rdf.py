@@ -96,6 +96,6 @@ def nquad_line() -> Column:
 _IRI = r"<([^<>\s]*)>"
 _PNAME = r"([A-Za-z][\w.-]*)?:([^\s<>\"]*)"
 _TERM = rf"(?:{_IRI}|(_:[^\s<>\"]+)|{_PNAME})"
-_LITERAL = r'"((?:[^"\\]|\\.)*)"(?:\^\^(?:<([^<>\s]*)>|([A-Za-z][\w.-]*)?:([^\s<>"]*))|@([A-Za-z]+(?:-[A-Za-z0-9]+)*))?'
+_LITERAL = r'"((?:[^"\\]++|\\.)*+)"(?:\^\^(?:<([^<>\s]*)>|([A-Za-z][\w.-]*)?:([^\s<>"]*))|@([A-Za-z]+(?:-[A-Za-z0-9]+)*))?'
 STATEMENT = rf"^\s*{_TERM}\s+{_TERM}\s+(?:{_TERM}|{_LITERAL})\s*(?:{_IRI}\s*)?\.\s*$"
 PREFIX_LINE = r"^\s*@prefix\s+([A-Za-z][\w.-]*)?:\s*<([^<>\s]*)>\s*\.\s*$"
