@@ -254,34 +254,6 @@ def drop_graphs_by_pattern(spark: SparkSession, tables_dir: str, pattern: str =
     return report
 
 
-def replace_graphs(spark: SparkSession, tables_dir: str, write: bool = True, store_path: str | None = None) -> DataFrame:
-    """Replace the graphs whose name ends in hex digit 0-7 with a trimmed copy of themselves.
-
-    The new contents are the distinct quads of those graphs with literal
-    objects trimmed; every other graph of the store is kept as it is.  When
-    writing, the store is partitioned by graph and only the replaced graphs'
-    folders are overwritten (dynamic partition overwrite).
-    """
-    store = _quads(spark, tables_dir)
-    new = store.where(F.col("g").rlike("[0-7]$")).select(
-        "g", "s", "p",
-        F.when(F.col("o_kind") == "literal", F.trim("o")).otherwise(F.col("o")).alias("o"),
-        "o_kind", "datatype", "lang",
-    )
-    result = gr.replace_graphs(store, new)
-    if write:
-        gr.replace_in_store(new.distinct(), store_path or new_output_dir(spark, "replace_graphs"))
-    return result
-
-
-def merge_into_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set union of a master store (graphs ending 0-9) and incoming graphs (ending 5-f)."""
-    quads = _quads(spark, tables_dir)
-    master = quads.where(F.col("g").rlike("[0-9]$"))
-    incoming = quads.where(F.col("g").rlike("[5-9a-f]$"))
-    return gr.merge_graphs(master, incoming)
-
-
 def export_graphs_nquads(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
     """Every distinct quad as one N-Quads line; also written as text, one folder per graph."""
     quads = _quads(spark, tables_dir).distinct()
@@ -530,16 +502,6 @@ DROP_GRAPHS_BY_PATTERN_SQL = """SELECT
   count(*) FILTER (WHERE NOT regexp_matches(g, '^http://example\\.org/graph/mapped/[0-3]')) AS remaining_quads
 FROM quads"""
 
-REPLACE_GRAPHS_SQL = """WITH new AS (
-  SELECT DISTINCT g, s, p, CASE WHEN o_kind = 'literal' THEN trim(o) ELSE o END AS o, o_kind, datatype, lang
-  FROM quads WHERE regexp_matches(g, '[0-7]$'))
-SELECT * FROM quads WHERE g NOT IN (SELECT g FROM new)
-UNION ALL SELECT * FROM new"""
-
-MERGE_INTO_MASTER_SQL = """SELECT DISTINCT * FROM (
-  SELECT * FROM quads WHERE regexp_matches(g, '[0-9]$')
-  UNION ALL SELECT * FROM quads WHERE regexp_matches(g, '[5-9a-f]$'))"""
-
 _ESCAPED_O = "replace(replace(replace(replace(replace(o, '\\', '\\\\'), '\"', '\\\"'), chr(10), '\\n'), chr(13), '\\r'), chr(9), '\\t')"
 
 EXPORT_GRAPHS_NQUADS_SQL = f"""SELECT DISTINCT
