@@ -161,11 +161,12 @@ def replace_in_store(new: DataFrame, store_path: str) -> None:
 def write_store(store: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a quad store partitioned by graph, so replacing a graph rewrites only its folder.
 
-    Range partitioning on `(g, s)` splits a graph that holds a large share of
-    all quads over many tasks and files instead of one.
+    The rebalance hint hashes rows by graph and lets adaptive execution split
+    a graph that holds a large share of all quads over several tasks (and
+    files) and merge small graphs into fewer tasks.
     """
     (
-        store.repartitionByRange("g", "s")
+        store.hint("rebalance", "g")
         .sortWithinPartitions("g", "p", "s")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
