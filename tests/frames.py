@@ -1,4 +1,4 @@
-"""Order-free comparison of query results with a SQL oracle's rows."""
+"""Order-free comparison of query results with the rows of a reference SQL statement."""
 
 from __future__ import annotations
 
