@@ -4,10 +4,9 @@ The algorithm is the alternating large-star / small-star scheme of Kiveris et
 al. (SoCC 2014), written as DataFrame aggregations and joins.  Each round
 re-points every node at the smallest node it can see; it stops when the edge
 set is a forest of depth-one stars, whose roots are the component minima.
-Each round is checkpointed to the shared folder so lineage stays short and a
-lost executor only replays the current round.  Work per round is linear in
-the edge count; a hub node is handled by partial aggregation and adaptive
-skew-join splitting rather than by collecting its neighbours anywhere.
+Each round is written to the shared folder so lineage stays short and a lost
+executor only replays the current round.  Work per round is linear in the
+edge count; the links of a hub node are split over tasks (see `_smallest`).
 """
 
 from __future__ import annotations
@@ -15,26 +14,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
+from tessera.session import staged
 
 
-class NoConvergence(RuntimeError):
-    """Raised when the components do not settle within the round limit."""
+def _smallest(links: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node, written out.
+
+    As a written table it joins like any other: adaptive execution can then
+    split a hub's links over many tasks, which it does not do for a join that
+    reads an aggregate on the same key.
+    """
+    return staged(links.groupBy("u").agg(F.min("v").alias("m")), "components")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
     return (
         both.where(F.col("v") > F.col("u"))
-        .join(smallest, "u")
+        .join(_smallest(both), "u")
         .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
         .distinct()
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = _smallest(edges)
     to_min = edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return to_min.unionByName(smallest.select("u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
 
@@ -51,28 +55,24 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node of `edges` with the smallest node of its component.
 
     Returns `(node, component)` for each node that is an end of some edge.
     Nodes are compared in their column type's order (binary for strings).
     Nodes in no edge are singletons and are left to the caller.
     """
-    e = (
+    e = staged(
         edges.select(F.greatest(F.col(src), F.col(dst)).alias("u"), F.least(F.col(src), F.col(dst)).alias("v"))
         .where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-        .distinct()
+        .distinct(),
+        "components",
     )
-    e = cut_lineage(e)
-    for _ in range(max_rounds):
-        e = cut_lineage(_small_star(_large_star(e)))
-        if _is_star_forest(e):
-            break
-    else:
-        raise NoConvergence(f"components did not converge in {max_rounds} rounds")
+    while not _is_star_forest(e):
+        e = staged(_small_star(staged(_large_star(e), "components")), "components")
     children = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    roots = e.select(F.col("v").alias("node"), F.col("v").alias("component"))
-    return children.unionByName(roots).distinct()
+    roots = e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return children.unionByName(roots)
 
 
 def label_nodes(nodes: DataFrame, node_col: str, components: DataFrame) -> DataFrame:

@@ -21,15 +21,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir` (or the context's checkpoint dir).
 
-    The same folder is made the checkpoint dir when none is set yet.
+    Where neither is set, a folder in the session's warehouse is used: that is
+    storage which every executor already reaches.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs that write"
-        )
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
@@ -44,3 +42,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` to the shared checkpoint folder and return it with a short plan."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` to a new folder of `job` under the shared folder and return the written table.
+
+    Later reads start from the files, so their size is known to the optimiser,
+    a lost executor repeats only reads, and nothing upstream runs again.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
