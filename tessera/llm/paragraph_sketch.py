@@ -50,12 +50,21 @@ class Table:
         low = self.third - 1
         return digest & low, self.third + (digest >> 21 & low), 2 * self.third + (digest >> 42 & low)
 
-    def add(self, digest: int, times: int = 1) -> None:
+    def add(self, digest: int, times: int = 1) -> tuple[int, int, int]:
+        """Put a digest in (or take it out); returns its cells."""
         check = digest * 0x9E3779B1 >> 31 & 0xFFFFFFFF
-        for i in self.places(digest):
-            self.counts[i] += times
-            self.digests[i] ^= digest
-            self.checks[i] ^= check
+        places = i, j, k = self.places(digest)
+        counts, digests, checks = self.counts, self.digests, self.checks
+        counts[i] += times
+        counts[j] += times
+        counts[k] += times
+        digests[i] ^= digest
+        digests[j] ^= digest
+        digests[k] ^= digest
+        checks[i] ^= check
+        checks[j] ^= check
+        checks[k] ^= check
+        return places
 
     def minus(self, other: Table) -> Table:
         return Table(
@@ -78,8 +87,7 @@ class Table:
             if times not in (1, -1) or digest * 0x9E3779B1 >> 31 & 0xFFFFFFFF != checks[i] or i not in self.places(digest):
                 continue
             (more if times == 1 else less).append(digest)
-            self.add(digest, -times)
-            todo += self.places(digest)
+            todo += [j for j in self.add(digest, -times) if counts[j] in (1, -1)]
         return None if any(counts) or any(digests) else (more, less)
 
     def pack(self) -> str:
