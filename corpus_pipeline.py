@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tessera.llm.bpe import Vocabulary, tokenizer_path
-from tessera.llm.bpe_codec import encode, ids_array
+from tessera.llm.bpe_codec import encode
 from tessera.llm.decontamination import without_contaminated
 from tessera.llm.quality import learn_quality
 from tessera.llm.repeated_text import remove_repeats
+from tessera.llm.rows import small_batches
 from tessera.llm.simhash import keep_one_each
 from tessera.session import read_table, staged
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text the quality model accepts; it learns from the labelled ones among `docs`."""
+    small_batches(spark)
     model = learn_quality(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(model.score(F.col("text")) >= 0.5)
 
@@ -59,8 +61,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """`(doc_id, source, lang, n_tokens, ids)` of every document."""
-    ids = docs.select("doc_id", "source", "lang", encode(F.col("text"), Vocabulary.load(tokenizer_path("word_bpe_49k.json"))).alias("packed"))
-    return ids.select("doc_id", "source", "lang", (F.octet_length("packed") / 4).cast("long").alias("n_tokens"), ids_array(F.col("packed")).alias("ids"))
+    ids = encode(F.col("text"), Vocabulary.load(tokenizer_path("word_bpe_49k.json")))
+    return docs.select("doc_id", "source", "lang", ids.alias("ids")).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

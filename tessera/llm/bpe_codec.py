@@ -61,16 +61,17 @@ class Encoder:
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each pair of tokens stays apart; a first token alone comes with itself negated as `left`."""
-        pairs = left.astype(np.int64) << 32 | right
-        new = np.setdiff1d(pairs, self.known)
-        if len(new):
-            if len(self.known) + len(new) > 4 * TABLE_SIZE:
-                self.known, self.verdicts, new = self.known[:0], self.verdicts[:0], np.unique(pairs)
-            verdicts = np.fromiter((self.stays_apart(p >> 32, p & 0xFFFFFFFF) for p in new.tolist()), bool, len(new))
-            known = np.concatenate([self.known, new])
-            order = np.argsort(known)
-            self.known, self.verdicts = known[order], np.concatenate([self.verdicts, verdicts])[order]
-        return self.verdicts[np.searchsorted(self.known, pairs)]
+        pairs, back = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
+        if len(self.known) > 4 * TABLE_SIZE:
+            self.known, self.verdicts = self.known[:0], self.verdicts[:0]
+        at = np.searchsorted(self.known, pairs)
+        new = np.ones(len(pairs), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != pairs[inside]
+        verdicts = [self.stays_apart(p >> 32, p & 0xFFFFFFFF) for p in pairs[new].tolist()]
+        self.known = np.insert(self.known, at[new], pairs[new])
+        self.verdicts = np.insert(self.verdicts, at[new], verdicts)
+        return self.verdicts[np.searchsorted(self.known, pairs)][back]
 
     def stays_apart(self, left: int, right: int) -> bool:
         if left < 0:
@@ -119,7 +120,7 @@ class Encoder:
         ]
 
 
-def in_blocks(texts: pd.Series, characters: int = 4_000_000) -> Iterator[list[str]]:
+def in_blocks(texts: pd.Series, characters: int = 3_000_000) -> Iterator[list[str]]:
     """The texts of a batch in turn, some million characters at a time (at least one text)."""
     block, size = [], 0
     for t in texts:
@@ -132,42 +133,59 @@ def in_blocks(texts: pd.Series, characters: int = 4_000_000) -> Iterator[list[st
         yield block
 
 
+class Decoder:
+    """Turns packed token ids back into text: their names in the vocabulary, joined with spaces."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.names = {i: t for t, i in (vocabulary.ids | vocabulary.special).items()}
+
+    def decode(self, ids: bytes | None) -> str:
+        return " ".join(map(self.names.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """Token ids of a text column as bytes: little-endian unsigned 32-bit integers, without added special tokens.
+    """Token ids of a text column as an array of integers, without added special tokens.
 
-    NULL and empty texts give no ids (empty bytes).  Special strings inside a
-    text become their own ids.
+    NULL and empty texts give no ids (an empty array).  Special strings inside
+    a text become their own ids.
     """
 
-    @pandas_udf("binary")
+    @pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            yield pd.Series([ids for block in in_blocks(texts) for ids in encoder.encode(block)], dtype=object)
+            packed = (i for block in in_blocks(texts) for i in encoder.encode(block))
+            yield pd.Series([np.frombuffer(i, "<i4") for i in packed], dtype=object)
 
     return ids(text)
 
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text of packed token ids: their names in the vocabulary, joined with spaces.
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """Struct `(ids, decoded)`: the ids of `encode` as little-endian unsigned 32-bit integers, and the text they decode to.
 
-    NULL and empty ids give an empty text.  An id outside the vocabulary is an error.
+    Both are made in one pass over the texts; NULL and empty texts give empty values.
     """
 
-    @pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = {i: t for t, i in (vocabulary.ids | vocabulary.special).items()}
-        for packed_ids in batches:
-            yield pd.Series([" ".join(map(names.__getitem__, np.frombuffer(b or b"", "<u4").tolist())) for b in packed_ids], dtype=object)
+    @pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        for texts in batches:
+            ids = [i for block in in_blocks(texts) for i in encoder.encode(block)]
+            yield pd.DataFrame({"ids": ids, "decoded": map(decoder.decode, ids)}, dtype=object)
 
-    return text(ids)
+    return both(text)
 
 
-def ids_array(ids: Column) -> Column:
-    """Packed token ids as an array of integers."""
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The text of an array of token ids; NULL and empty arrays give an empty text.
 
-    @pandas_udf("array<int>")
-    def unpacked(packed: pd.Series) -> pd.Series:
-        return packed.map(lambda b: np.frombuffer(b or b"", "<u4").astype("i4"))
+    An id outside the vocabulary is an error.
+    """
 
-    return unpacked(ids)
+    @pandas_udf("string")
+    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decoder = Decoder(vocabulary)
+        for arrays in batches:
+            yield arrays.map(lambda a: decoder.decode(b"" if a is None else np.asarray(a, "<u4").tobytes()))
+
+    return text(ids)

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import Vocabulary, tokenizer_path
-from tessera.llm.bpe_codec import decode, encode
+from tessera.llm.bpe_codec import round_trip
 from tessera.llm.decontamination import contaminated
 from tessera.llm.language_id import learn_languages
 from tessera.llm.quality import learn_quality
 from tessera.llm.repeated_text import remove_repeats
+from tessera.llm.rows import read_documents
 from tessera.llm.sharding import balanced_shards
 from tessera.llm.simhash import near_duplicate_groups
 from tessera.llm.token_counts import with_token_counts
@@ -28,7 +29,7 @@ def fold(id: Column, folds: int) -> Column:
 
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, tables_dir).select("doc_id", "text")
     counted = with_token_counts(documents, Vocabulary.load(tokenizer_path("byte_bpe_50k.json")))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
@@ -36,23 +37,24 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
     vocabulary = Vocabulary.load(tokenizer_path("word_bpe_49k.json"))
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    return ids.select(
+    documents = read_documents(spark, tables_dir)
+    coded = documents.select("doc_id", round_trip(F.col("text"), vocabulary).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest document id of its group of near duplicates."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return near_duplicate_groups(read_documents(spark, tables_dir))
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document from 0 to 1, learnt from two of three folds of the labels."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, tables_dir).select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 3) == 1
     model = learn_quality(documents, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
@@ -61,7 +63,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document with a calibrated score, learnt from three of four folds."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    documents = read_documents(spark, tables_dir).select("doc_id", "text", "lang")
     held_out = fold(F.col("doc_id"), 4) == 2
     model = learn_languages(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
@@ -71,7 +73,7 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal all documents into 16 shards of nearly equal bytes, with equal texts side by side."""
     text = F.coalesce("text", F.lit(""))
-    sizes = read_table(spark, tables_dir, "documents").select(
+    sizes = read_documents(spark, tables_dir).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
@@ -85,12 +87,12 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item: one row per document and item."""
-    return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return contaminated(read_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 200 bytes and more that also stand elsewhere, first copies included."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, tables_dir).select("doc_id", "text")
     cleaned = remove_repeats(documents, keep_first=False)
     return cleaned.select(
         "doc_id",

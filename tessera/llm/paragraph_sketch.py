@@ -15,7 +15,6 @@ import base64
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
 from operator import sub, xor
 
 import pandas as pd
@@ -24,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 #: A long paragraph is cut after so many words, counted from its start.
-WORDS = 16
+WORDS = 32
 PART = re.compile(r"(?:\S+\s*){1,%d}|\s+" % WORDS)
 
 
@@ -113,8 +112,9 @@ def sketch(text: str | None) -> str:
     while third * 2 < len(digests):
         third *= 2
     while True:
-        packed = filled(digests, third).pack()
-        if Table.unpack(packed).peel() is not None:
+        cells = filled(digests, third)
+        packed = cells.pack()
+        if cells.peel() is not None:
             return packed
         third *= 2
 
@@ -140,9 +140,8 @@ def fingerprint(text: Column) -> Column:
     """
 
     @pandas_udf("string")
-    def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([sketch(t) for t in texts], dtype=object)
+    def sketches(texts: pd.Series) -> pd.Series:
+        return pd.Series([sketch(t) for t in texts], dtype=object)
 
     return sketches(text)
 
@@ -156,11 +155,15 @@ def difference(a: Column, b: Column) -> Column:
     """
 
     @pandas_udf("likeness double, removed array<long>, added array<long>")
-    def compared(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for left, right in batches:
-            rows = [(None, None, None) if x is None or y is None else compare(x, y) for x, y in zip(left, right)]
-            signed = [[None if ds is None else [d - (d >> 63 << 64) for d in ds] for ds in r[1:]] for r in rows]
-            rows = [(r[0], *ds) for r, ds in zip(rows, signed)]
-            yield pd.DataFrame(rows, columns=["likeness", "removed", "added"])
+    def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
+        signed = lambda digests: [d - (d >> 63 << 64) for d in digests]
+        rows = []
+        for x, y in zip(left, right):
+            if x is None or y is None:
+                rows.append((None, None, None))
+            else:
+                likeness, only_x, only_y = compare(x, y)
+                rows.append((likeness, signed(only_x), signed(only_y)))
+        return pd.DataFrame(rows, columns=["likeness", "removed", "added"])
 
     return compared(a, b)

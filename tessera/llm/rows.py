@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import read_table
+
 
 def packed(df: DataFrame, **work: Column) -> DataFrame:
     """One struct column `row` with all columns of `df`, and the working columns `work` beside it."""
@@ -16,3 +18,15 @@ def unpacked(df: DataFrame, *added: str) -> DataFrame:
     new = {a.lower() for a in added}
     kept = [c for c in df.schema["row"].dataType.names if c.lower() not in new]
     return df.select(*[F.col(f"row.`{c}`").alias(c) for c in kept], *added)
+
+
+def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table `documents`, in a session that hands whole texts to Python workers in small batches."""
+    small_batches(spark)
+    return read_table(spark, tables_dir, "documents")
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound what a Python worker holds at once: 2,000 rows or 16 MB, whichever comes first."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2_000)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20)
