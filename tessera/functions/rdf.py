@@ -40,14 +40,13 @@ def escape_literal(text: Column) -> Column:
 
 def unescape_literal(text: Column) -> Column:
     """Inverse of `escape_literal` (the escapes are decoded left to right)."""
-    # A private-use character stands in for an escaped backslash while the others are decoded.
-    mark = ""
-    out = F.replace(text, F.lit("\\\\"), F.lit(mark))
-    out = F.replace(out, F.lit('\\"'), F.lit('"'))
-    out = F.replace(out, F.lit("\\n"), F.lit("\n"))
-    out = F.replace(out, F.lit("\\r"), F.lit("\r"))
-    out = F.replace(out, F.lit("\\t"), F.lit("\t"))
-    return F.replace(out, F.lit(mark), F.lit("\\"))
+    def decode(part: Column) -> Column:
+        for written, meant in (('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t")):
+            part = F.replace(part, F.lit(written), F.lit(meant))
+        return part
+
+    # Between two escaped backslashes every other backslash begins an escape.
+    return F.array_join(F.transform(F.split(text, r"\\\\"), decode), "\\")
 
 
 def resource_term(value: Column) -> Column:

@@ -63,10 +63,9 @@ def public_provenance(members: DataFrame, gfiles: DataFrame, publishers: DataFra
     """`(entity, provenance)`: sorted distinct names of public publishers of member graphs.
 
     `members` holds `(entity, g)`.  Unknown graphs and private publishers are
-    omitted; an entity with none gets an empty array.  The publisher list is a
-    fixed-size catalog table, so it is broadcast.
+    omitted; an entity with none gets an empty array.
     """
-    pubs = F.broadcast(publishers.where(F.col("is_public")).select("publisher_id", F.col("name").alias("pub")))
+    pubs = publishers.where(F.col("is_public")).select("publisher_id", F.col("name").alias("pub"))
     named = (
         members.select("entity", "g")
         .distinct()

@@ -77,7 +77,9 @@ def match_patterns(quads: DataFrame, patterns: list[tuple[str, str, str]], same_
             result = part
         else:
             shared = [c for c in part.columns if c in result.columns]
-            result = result.join(part, shared) if shared else result.join(part, how="cross")
+            if not shared:
+                raise ValueError("each pattern must share a variable with those before it")
+            result = result.join(part, shared)
     return result
 
 

@@ -130,7 +130,7 @@ def _parse_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             p = _ListingParser()
             p.feed(html or "")
             for i, r in enumerate(p.records):
-                out.append((page_id, i, r["title"].strip(), r["description"].strip(), r["links"][:3],
+                out.append((page_id, i, r["title"].strip(), r["description"].strip(), r["links"],
                             r["curator"].strip() or None, r["tags"], r["license"]))
         yield pd.DataFrame(out, columns=["page_id", "position", "title", "description", "links", "curator", "tags", "license"])
 
@@ -140,7 +140,7 @@ LISTING_SCHEMA = ("page_id long, position int, title string, description string,
 
 
 def extract_listings(pages: DataFrame) -> DataFrame:
-    """One record per listing-table row with a heading: title, description, up to three links, curator, tags, licence."""
+    """One record per listing-table row with a heading: title, description, all links, curator, tags, licence."""
     recs = pages.select("page_id", "html").mapInPandas(_parse_pages, LISTING_SCHEMA)
     return recs.withColumn(
         "tags", F.coalesce(F.array_distinct(F.filter(F.transform(F.split("tags", ","), lambda t: F.trim(t)), lambda t: t != "")),

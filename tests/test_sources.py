@@ -156,3 +156,35 @@ def test_catalog_scrapes(spark):
                                                    "https://d.example.org/api/views/ab-12/rows.csv?accessType=DOWNLOAD",
                                                    "N", ["x", "y"])
     assert [tuple(c) for c in cols.orderBy("position").collect()] == [("ab-12", 0, "a", "text"), ("ab-12", 1, "b", "number")]
+
+
+def test_broken_archives_are_listed(spark):
+    import io
+    import zipfile
+
+    from tessera.sources.files import broken_archives, expand_zip_archives
+
+    whole = io.BytesIO()
+    with zipfile.ZipFile(whole, "w") as z:
+        z.writestr("a.csv", "x")
+    files = spark.createDataFrame([("good.zip", whole.getvalue()), ("bad.zip", b"PK cut short")], "path string, content binary")
+    assert [r.archive for r in broken_archives(files).collect()] == ["bad.zip"]
+    assert [(r.archive, r.path) for r in expand_zip_archives(files).collect()] == [("good.zip", "a.csv")]
+
+
+def test_escaped_literals_read_back(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.rdf import escape_literal, unescape_literal
+
+    texts = ["", "\\", "\\n", "\\\\n", 'a"b\n\t\r', "", "\\\\", 'x\\"']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(unescape_literal(escape_literal(F.col("t")))).collect()] == texts
+
+
+def test_listing_keeps_every_link(spark):
+    from tessera.sources.catalogs import extract_listings
+
+    links = "".join(f'<a href="http://example.org/{i}">x</a>' for i in range(5))
+    pages = spark.createDataFrame([(1, f"<table><tr><td><h1>Data</h1>{links}</td></tr></table>")], "page_id long, html string")
+    assert [len(r.links) for r in extract_listings(pages).collect()] == [5]
