@@ -15,6 +15,8 @@ import base64
 import re
 from array import array
 from collections import Counter
+from collections.abc import Iterator
+from functools import lru_cache
 from operator import sub, xor
 
 import pandas as pd
@@ -167,3 +169,23 @@ def difference(a: Column, b: Column) -> Column:
         return pd.DataFrame(rows, columns=["likeness", "removed", "added"])
 
     return compared(a, b)
+
+
+def compare_versions(text: Column, *others: Column) -> Column:
+    """Struct `(fingerprints, likeness)` of a text and other versions of it, in one pass over the texts.
+
+    `fingerprints` has that of `text` first, then one for each of `others`;
+    `likeness` has that of `text` to each of `others`, as `difference` gives
+    it.  NULL counts as empty.  A text that rows near each other share is
+    fingerprinted once.
+    """
+
+    @pandas_udf("fingerprints array<string>, likeness array<double>")
+    def compared(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        recent = lru_cache(4)(sketch)
+        for versions in batches:
+            prints = [[recent(t) for t in row] for row in zip(*versions)]
+            likeness = [[compare(first, p)[0] for p in rest] for first, *rest in prints]
+            yield pd.DataFrame({"fingerprints": prints, "likeness": likeness}, dtype=object)
+
+    return compared(text, *others)

@@ -2,7 +2,7 @@
 
 All steps are DataFrame expressions: calls and results meet in a hash join on
 the call's identifier, calls that use the results of others are ordered by
-rounds of joins, and arguments are parsed, checked and written as variants.
+rounds of joins that halve what is left of each chain, and arguments are parsed, checked and written as variants.
 """
 
 from __future__ import annotations
@@ -20,23 +20,57 @@ def call_steps(calls: DataFrame) -> DataFrame:
     """`(call_id, step)`: each call comes a step after the last of the calls it `needs`; 0 if it needs none.
 
     Needs that name no call are ignored here.  Calls that wait for each other
-    in a circle, or for such calls, have no row.  There are as many rounds as
-    the longest chain has calls.
+    in a circle, or for such calls, have no row.  A call that waits for one
+    other takes over what that one waits for, so a chain of a thousand calls
+    is ordered in ten rounds.
     """
-    known = calls.select("call_id").where("call_id IS NOT NULL").distinct()
-    needs = calls.select("call_id", F.explode("needs").alias("need")).distinct()
-    waiting = staged(needs.join(known.withColumnRenamed("call_id", "need"), "need"), "tool_calls")
-    ready = staged(known.join(waiting, "call_id", "left_anti").withColumn("step", F.lit(0)), "tool_calls")
-    steps, step = ready, 0
-    while not ready.isEmpty():
-        step += 1
-        met = ready.select(F.col("call_id").alias("need"), F.lit(True).alias("met"))
-        marked = staged(waiting.join(met, "need", "left"), "tool_calls")
-        waiting = marked.where("met IS NULL").drop("met")
-        free = marked.groupBy("call_id").agg(F.count_if(F.col("met").isNull()).alias("open")).where("open = 0")
-        ready = staged(free.select("call_id", F.lit(step).alias("step")), "tool_calls")
-        steps = steps.unionByName(ready)
-    return steps
+    need = lambda name, weight: F.struct(name.alias("need"), weight.cast("long").alias("weight"))
+    state = staged(
+        calls.where("call_id IS NOT NULL")
+        .select("call_id", F.explode_outer("needs").alias("need"))
+        .groupBy("call_id")
+        .agg(F.collect_set("need").alias("needs"))
+        .select(
+            "call_id",
+            F.lit(0).cast("long").alias("step"),
+            F.transform("needs", lambda n: need(n, F.lit(1))).alias("open"),
+            F.lit(True).alias("moved"),
+        ),
+        "tool_calls",
+    )
+    endless = state.count()  # no chain has as many links as there are calls
+    while state.agg(F.bool_or("moved") & F.bool_or(F.size("open") > 0)).first()[0]:
+        state = staged(shortened(state, endless), "tool_calls")
+    return state.where((F.size("open") == 0) & (F.col("step") < endless)).select("call_id", F.col("step").cast("int"))
+
+
+def shortened(state: DataFrame, endless: int) -> DataFrame:
+    """One round: each open need gives way to the only need of the call it names, or closes if that has none.
+
+    `step` is the largest known so far, and `weight` how many steps after its
+    need a call comes.  Circles come to a `step` of `endless`.
+    """
+    ahead = state.select(F.col("call_id").alias("need"), F.col("step").alias("reached"), F.col("open").alias("beyond"))
+    links = state.where(F.size("open") > 0).select("call_id", "step", F.inline("open")).join(ahead, "need", "left")
+    circle = (F.col("need") == F.col("call_id")) | (F.col("weight") >= endless)
+    waits = F.when(circle | F.col("beyond").isNull(), 0).otherwise(F.size("beyond"))
+    only = F.get("beyond", F.lit(0))
+    reached = F.when(circle, F.lit(endless)).when(
+        F.col("beyond").isNotNull() & (waits <= 1), F.least(F.col("reached") + F.col("weight"), F.lit(endless))
+    )
+    following = F.when(waits == 1, F.struct(only["need"].alias("need"), (only["weight"] + F.col("weight")).alias("weight"))).when(
+        waits > 1, F.struct("need", "weight")
+    )
+    longest = lambda needs: F.filter(  # of each need; they are sorted
+        needs, lambda x, i: F.coalesce(F.get(needs, i + 1)["need"] != x["need"], F.lit(True))
+    )
+    found = (
+        links.select("call_id", F.greatest("step", reached).alias("step"), following.alias("open"), (waits <= 1).alias("moved"))
+        .groupBy("call_id")
+        .agg(F.max("step").alias("step"), F.sort_array(F.collect_set("open")).alias("open"), F.bool_or("moved").alias("moved"))
+    )
+    done = state.where(F.size("open") == 0).withColumn("moved", F.lit(False))
+    return done.unionByName(found.withColumn("open", longest(F.col("open"))))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:

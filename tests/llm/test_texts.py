@@ -16,13 +16,13 @@ from tessera.llm.bpe import Vocabulary, tokenizer_path
 from tessera.llm.bpe_codec import decode, encode, round_trip
 from tessera.llm.decontamination import MASKS, contaminated, without_contaminated
 from tessera.llm.language_id import learn_languages
-from tessera.llm.paragraph_sketch import compare, difference, fingerprint, paragraphs, sketch
+from tessera.llm.paragraph_sketch import compare, compare_versions, difference, fingerprint, paragraphs, sketch
 from tessera.llm.quality import learn_quality
 from tessera.llm.repeated_text import remove_repeats
 from tessera.llm.sharding import balanced_shards
 from tessera.llm.simhash import covering, keep_one_each, linked, near_duplicate_groups
 from tessera.llm.token_counts import BLOCK, CountingTransducer, PieceCounts, with_token_counts
-from tessera.llm.tool_calls import link_tool_calls
+from tessera.llm.tool_calls import call_steps, link_tool_calls
 
 ODD = [None, "", "   ", "a", "don't WE'LL\n\n x<|endoftext|>y <|startoftext|>", "ΑΣ Σ İI é é ½ 3", "\x1c\x1d a\x1c b",
        "日本語 テスト 👩‍👧", "b" * 30_000, "word " * 30_000 + "x"]
@@ -75,6 +75,9 @@ def test_fingerprints_recover_the_differing_paragraphs(spark):
         assert (set(removed), set(added)) == (a - b, b - a) and likeness == pytest.approx(2 * len(a & b) / (len(a) + len(b)))
     rows = frame(spark, ODD).select(fingerprint(F.col("text")).alias("f")).withColumn("d", difference(F.col("f"), F.col("f"))).collect()
     assert all(r.d.likeness == 1 and r.d.removed == [] for r in rows) and rows[0].f == rows[1].f
+    versions = frame(spark, [*ODD, "".join(lines)]).select("text", compare_versions(F.col("text"), F.lit("".join(lines[:300]))).alias("v"))
+    for text, (prints, likeness) in versions.collect():
+        assert prints == [sketch(text), sketch("".join(lines[:300]))] and likeness == [compare(*prints)[0]]
 
 
 def brute_simhash(text):
@@ -209,3 +212,23 @@ def test_tool_calls(spark):
     assert rows["c"].problems == ["arguments", "result"]
     assert rows["d"].problems == ["needs", "result", "tool"] and '{"q":{"a":[true],"b":1}}' in rows["d"].record
     assert len(rows) == 6
+
+
+def brute_steps(needs):
+    steps = {}
+    while ready := [c for c in needs if c not in steps and all(n in steps for n in needs[c] if n in needs)]:
+        steps |= {c: max((steps[n] + 1 for n in needs[c] if n in needs), default=0) for c in ready}
+    return steps
+
+
+def test_call_order(spark):
+    # The calls are made up for this test: a long chain, a hub, circles of one to four, and random needs.
+    rng = random.Random(6)
+    needs = {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(70)}
+    needs |= {f"h{i}": ["c40", "nowhere"] for i in range(30)} | {"x0": ["x0"], "x1": ["x0", "c3"]}
+    needs |= {f"r{n}{i}": [f"r{n}{(i + 1) % n}"] for n in (2, 3, 4) for i in range(n)} | {"after": ["r31", "c1"]}
+    needs |= {f"d{i}": [f"d{rng.randrange(i)}" for _ in range(rng.randrange(4))] if i else [] for i in range(120)}
+    needs |= {f"m{i}": [f"m{j}" for j in range(3) if j != i] for i in range(3)}
+    calls = spark.createDataFrame([*needs.items(), (None, ["c1"]), ("c0", None), ("c0", [None])], "call_id string, needs array<string>")
+    assert {r.call_id: r.step for r in call_steps(calls).collect()} == brute_steps(needs)
+    assert call_steps(calls.limit(0)).count() == 0
