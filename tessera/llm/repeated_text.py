@@ -265,30 +265,31 @@ def repeated_windows(documents: DataFrame, length: int, keep_first: bool) -> Dat
     )
 
 
-def cut(text: Column, spans: Column, length: int) -> Column:
-    """Struct `(kept, n_removed, n_spans)`: the bytes outside all windows that start in `spans`."""
+def cut(text: Column, spans: Column, length: int, as_text: bool) -> Column:
+    """Struct `(kept, n_removed, n_spans)`: what lies outside all windows that start in `spans`, as bytes or text."""
+    whole = (lambda raw: raw.decode("utf-8", "ignore")) if as_text else bytes
 
-    @pandas_udf("kept binary, n_removed long, n_spans long")
+    @pandas_udf(f"kept {'string' if as_text else 'binary'}, n_removed long, n_spans long")
     def remaining(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, all_spans in batches:
             out = []
             for text, spans in zip(texts, all_spans):
                 raw = (text or "").encode()
                 if spans is None or not len(spans):
-                    out.append((raw, 0, 0))
+                    out.append((whole(raw), 0, 0))
                     continue
                 first, last = np.asarray(spans) >> 32, np.asarray(spans) & 0xFFFFFFFF
                 change = np.bincount(first, minlength=len(raw) + 1) - np.bincount(last + length, minlength=len(raw) + 1)
                 gone = np.cumsum(change[:-1]) > 0
                 edges = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                out.append((np.frombuffer(raw, np.uint8)[~gone].tobytes(), int(gone.sum()), edges))
+                out.append((whole(np.frombuffer(raw, np.uint8)[~gone].tobytes()), int(gone.sum()), edges))
             yield pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
     return remaining(text, spans)
 
 
 def remove_repeats(
-    df: DataFrame, id: str = "doc_id", text: str = "text", length: int = 200, keep_first: bool = True
+    df: DataFrame, id: str = "doc_id", text: str = "text", length: int = 200, keep_first: bool = True, as_text: bool = False
 ) -> DataFrame:
     """Add `kept` (the remaining bytes), `n_removed` and `n_spans` (maximal removed runs) to every row.
 
@@ -296,7 +297,7 @@ def remove_repeats(
     with the smallest `id` (an integer; NULL comes first), at its first place.
     Otherwise every copy goes.  Matches never cross documents, overlaps count,
     and all strings are judged on the input.  A cut may split a character, so
-    `kept` is binary.  NULL texts count as empty; texts shorter than `length`
+    `kept` is binary; with `as_text` it is a string without split characters.  NULL texts count as empty; texts shorter than `length`
     stay whole.  Rows alike in `id` and `text` are one document and get the
     same result.  Columns of `df` with the three names are replaced.
     """
@@ -308,5 +309,5 @@ def remove_repeats(
     windows = repeated_windows(long_enough, length, keep_first)
     spans = windows.groupBy("key").agg(F.collect_list(F.shiftleft("first", 32).bitwiseOR(F.col("last"))).alias("spans"))
     rows = packed(df, key=key).join(spans, "key", "left")
-    found = rows.select("row", cut(F.col(f"row.`{text}`"), F.col("spans"), length).alias("found"))
+    found = rows.select("row", cut(F.col(f"row.`{text}`"), F.col("spans"), length, as_text).alias("found"))
     return unpacked(found.select("row", "found.*"), "kept", "n_removed", "n_spans")

@@ -147,7 +147,10 @@ def test_repeated_passages(spark, keep_first):
     texts += [" ".join([words(rng.randrange(1, 50)), rng.choice(passages)[rng.randrange(20) :], words(9)]) for _ in range(60)]
     texts += texts[10:14]
     rows = remove_repeats(frame(spark, texts).repartition(4), keep_first=keep_first).collect()
-    assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in rows} == brute_repeats(texts, 200, keep_first)
+    expected = brute_repeats(texts, 200, keep_first)
+    assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in rows} == expected
+    rows = remove_repeats(frame(spark, texts), keep_first=keep_first, as_text=True).collect()
+    assert {r.doc_id: r.kept for r in rows} == {i: kept.decode("utf-8", "ignore") for i, (kept, _) in expected.items()}
 
 
 def test_benchmark_passages(spark):
