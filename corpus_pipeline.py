@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from tessera.llm.bpe import Vocabulary, tokenizer_path
 from tessera.llm.bpe_codec import encode
@@ -42,14 +41,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Every document stays, if need be with an empty text.  `n_chars` follows the text.
     """
-
-    @pandas_udf("string")
-    def whole_characters(kept):
-        return kept.map(lambda raw: raw.decode("utf-8", "ignore"))  # a cut may split a character
-
-    cleaned = remove_repeats(docs)
+    cleaned = remove_repeats(docs, as_text=True)
     changed = F.col("n_removed") > 0
-    return cleaned.withColumn("text", F.when(changed, whole_characters("kept")).otherwise(F.col("text"))).select(
+    return cleaned.withColumn("text", F.when(changed, F.col("kept")).otherwise(F.col("text"))).select(
         *[F.when(changed, F.length("text")).otherwise(F.col(c)).cast("long").alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns]
     )
 
