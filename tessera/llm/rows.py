@@ -27,6 +27,6 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Bound what a Python worker holds at once: 2,000 rows or 16 MB, whichever comes first."""
+    """Bound what a Python worker holds at once: 2,000 rows or 4 MB, whichever comes first."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2_000)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
