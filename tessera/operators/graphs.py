@@ -8,9 +8,10 @@ pushes the predicate and graph filters into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import staged
 from tessera.vocab import DEFAULT, OWL_SAME_AS, RDF_TYPE, Names
 
 QUAD_COLUMNS = ["g", "s", "p", "o", "o_kind", "datatype", "lang"]
@@ -151,13 +152,22 @@ def drop_graphs(store: DataFrame, pattern: str) -> tuple[DataFrame, DataFrame]:
     return store.where(~hit), report
 
 
-def replace_in_store(new: DataFrame, store_path: str) -> None:
-    """Replace, in a graph-partitioned store, exactly the graphs present in `new`.
+def replace_in_store(new: DataFrame, store_path: str) -> DataFrame:
+    """Replace, in a graph-partitioned store, exactly the graphs present in `new`, and return what was written.
 
     Dynamic partition overwrite rewrites only the folders of the graphs being
-    written; every other graph's files are left as they are.
+    written; every other graph's files are left as they are.  The plan of
+    `new` runs once: the store and the returned table both come from its
+    staged rows.
     """
-    write_store(new.select(*QUAD_COLUMNS), store_path)
+    quads = staged(new.select(*QUAD_COLUMNS), "graphs")
+    write_store(quads, store_path)
+    return quads
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The quads of a graph-partitioned store."""
+    return spark.read.parquet(path).select(*QUAD_COLUMNS)
 
 
 def write_store(store: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions import ids
 from tessera.operators import catalog as cat
 from tessera.operators import graphs as gr
-from tessera.session import new_output_dir, read_table
+from tessera.session import new_output_dir, read_table, staged
 from tessera.vocab import DEFAULT, RDF_TYPE
 
 N = DEFAULT
@@ -83,24 +83,36 @@ def validate_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.validate_catalog(read_table(spark, tables_dir, "datasets"))
 
 
-def import_catalog_records(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
+def import_catalog_records(spark: SparkSession, tables_dir: str, write: bool = True,
+                           catalog_path: str | None = None) -> DataFrame:
     """Validated catalog rows with split tags; rejected rows keep their values and carry the error.
 
-    When writing, accepted rows replace each publisher's datasets (one folder
-    per publisher, dynamic overwrite), rejected rows go to a quarantine
-    table, and per-publisher totals to a report table.
+    When writing, the import replaces what the catalog at `catalog_path` (a
+    new one when None) holds of each publisher in it, also where none of its
+    rows is valid any more; other publishers keep theirs.  `catalog_datasets`
+    and `quarantined_records` read the two kinds of rows back.  Totals per
+    publisher of the last import go to a report table.
     """
     records = cat.import_catalog_records(read_table(spark, tables_dir, "datasets"))
     if write:
-        out = new_output_dir(spark, "import_catalog_records")
-        ok = records.where(F.col("error").isNull()).drop("error")
-        (ok.repartition("publisher_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("publisher_id").parquet(f"{out}/datasets"))
-        records.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-        cat.import_report(records).write.mode("overwrite").parquet(f"{out}/report")
+        catalog = catalog_path or new_output_dir(spark, "import_catalog_records")
+        records = staged(records, "import_catalog_records")
+        (records.hint("rebalance", "publisher_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("publisher_id").parquet(f"{catalog}/records"))
+        cat.import_report(records).write.mode("overwrite").parquet(f"{catalog}/report")
     return records
 
 
+def catalog_datasets(spark: SparkSession, catalog_path: str) -> DataFrame:
+    """The accepted datasets of a catalog written by `import_catalog_records`."""
+    return spark.read.parquet(f"{catalog_path}/records").where(F.col("error").isNull()).drop("error")
+
+
+def quarantined_records(spark: SparkSession, catalog_path: str) -> DataFrame:
+    """The rejected rows of a catalog, each with its error."""
+    return spark.read.parquet(f"{catalog_path}/records").where(F.col("error").isNotNull())
+
+
 def build_package_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishable package records with sanitised names and tags plus resource links."""
     return cat.build_package_records(*_t(spark, tables_dir, "datasets", "archive_files", "publishers"))
@@ -208,11 +220,16 @@ def metadata_quads(publishers: DataFrame, datasets: DataFrame, archive_files: Da
     )
 
 
-def refresh_metadata_graph(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
-    """Publish the catalog lineage as the metadata graph, replacing it in a graph store."""
+def refresh_metadata_graph(spark: SparkSession, tables_dir: str, write: bool = True,
+                           store_path: str | None = None) -> DataFrame:
+    """Publish the catalog lineage as the metadata graph.
+
+    When writing, it replaces the metadata graph of the store at `store_path`
+    (a new store under the shared folder when None).
+    """
     quads = metadata_quads(*_t(spark, tables_dir, "publishers", "datasets", "archive_files"))
     if write:
-        gr.write_store(quads, new_output_dir(spark, "refresh_metadata_graph"))
+        return gr.replace_in_store(quads, store_path or new_output_dir(spark, "refresh_metadata_graph"))
     return quads
 
 

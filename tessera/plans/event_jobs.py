@@ -9,7 +9,7 @@ file's table as CSV.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import ids
@@ -79,14 +79,14 @@ def row_index_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _file_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """`(file_id, item, tid)`: item IRI and table id of every archive file whose dataset exists."""
+    """Distinct `(file_id, item, tid)`: item IRI and table id of every archive file whose dataset exists."""
     files = read_table(spark, tables_dir, "archive_files").select("file_id", "dataset_id", "file_target")
     ds = read_table(spark, tables_dir, "datasets").select("dataset_id", "publisher_id")
     return files.join(ds, "dataset_id").select(
         "file_id",
         ids.item_iri("publisher_id", "dataset_id", "file_id").alias("item"),
         ids.table_id("publisher_id", "dataset_id", "file_target").alias("tid"),
-    )
+    ).distinct()
 
 
 def direct_map_event_rows(spark: SparkSession, tables_dir: str, write: bool = True,
@@ -101,37 +101,30 @@ def direct_map_event_rows(spark: SparkSession, tables_dir: str, write: bool = Tr
     quads = tb.table_to_triples(
         rows, F.col("row_num"), F.col("item"), ids.raw_graph(F.col("tid")), EVENT_COLUMNS,
         N.o("belongs_to_archiveItem"),
-    ).distinct()
+    )
     if write:
-        gr.replace_in_store(quads, store_path or new_output_dir(spark, "direct_map_event_rows"))
+        return gr.replace_in_store(quads, store_path or new_output_dir(spark, "direct_map_event_rows"))
     return quads
 
 
 def event_triples(rows: DataFrame) -> DataFrame:
-    """Event vocabulary triples of cleaned rows `(g, s, title, date, city, email)`."""
-    none = F.lit(None).cast("string")
+    """Event vocabulary triples of cleaned rows `(g, s, title, date, city, email)`, all made in one pass over the rows."""
+    email_token = F.lower(F.get(F.filter(F.split(F.trim("email"), r"\s+"), lambda t: t.contains("@")), 0))
 
-    def triple(p: str, o, kind: str, datatype=None, lang=None) -> DataFrame:
-        return rows.select(
-            "g", "s", F.lit(p).alias("p"), o.alias("o"), F.lit(kind).alias("o_kind"),
-            (F.lit(datatype) if datatype else none).alias("datatype"), (F.lit(lang) if lang else none).alias("lang"),
+    def triple(p: str, o: Column, kind: str = "literal", datatype: str | None = None, lang: str | None = None) -> Column:
+        return F.struct(
+            F.lit(p).alias("p"), o.alias("o"), F.lit(kind).alias("o_kind"),
+            F.lit(datatype).cast("string").alias("datatype"), F.lit(lang).cast("string").alias("lang"),
         )
 
-    name = tx.title_case("title")
-    start = tx.iso_datetime(tx.parse_date("date"))
-    locality = F.trim("city")
-    email_token = F.lower(F.get(F.filter(F.split(F.trim("email"), r"\s+"), lambda t: t.contains("@")), 0))
-    parts = [
+    triples = F.array(
         triple(RDF_TYPE, F.lit(N.event_class), "iri"),
-        triple(N.o("name"), name, "literal", lang="it"),
-        triple(N.o("startDate"), start, "literal", datatype=XSD_DATETIME),
-        triple(N.o("locality"), locality, "literal"),
-        triple(N.o("email"), email_token, "literal"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("o").isNotNull() & (F.trim("o") != ""))
+        triple(N.o("name"), tx.title_case("title"), lang="it"),
+        triple(N.o("startDate"), tx.iso_datetime(tx.parse_date("date")), datatype=XSD_DATETIME),
+        triple(N.o("locality"), F.trim("city")),
+        triple(N.o("email"), email_token),
+    )
+    return rows.select("g", "s", F.inline(triples)).where(F.col("o").isNotNull() & (F.trim("o") != ""))
 
 
 def map_event_rows_to_graph(spark: SparkSession, tables_dir: str, write: bool = True,
@@ -148,9 +141,9 @@ def map_event_rows_to_graph(spark: SparkSession, tables_dir: str, write: bool =
         F.concat(F.col("item"), F.lit("/m/"), F.col("row_num").cast("string")).alias("s"),
         "title", "date", "city", "email",
     )
-    quads = event_triples(rows).distinct()
+    quads = event_triples(rows)
     if write:
-        gr.replace_in_store(quads, store_path or new_output_dir(spark, "map_event_rows_to_graph"))
+        return gr.replace_in_store(quads, store_path or new_output_dir(spark, "map_event_rows_to_graph"))
     return quads
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import entities as ent
 from tessera.operators import graphs as gr
 from tessera.operators import quality as qa
-from tessera.session import new_output_dir, read_table
+from tessera.session import new_output_dir, read_table, staged
 from tessera.sinks import geojson as gj
 from tessera.sinks import rdf as rdf_sink
 from tessera.functions import rdf as rdf_fn
@@ -48,7 +48,7 @@ def fuse_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per entity: newest name, any category, all labels."""
     quads = _quads(spark, tables_dir)
     members, _ = _member_times(spark, tables_dir, quads)
-    members = members.cache()
+    members = staged(members, "fuse_entities")
     name = ent.latest_value(members, quads, N.o("name"), "name", record_tiebreak=False)
     cat_vals = quads.where(F.col("p") == N.o("category")).select("g", F.col("s").alias("record"), F.col("o").alias("v"))
     category = members.join(cat_vals, ["g", "record"]).groupBy("entity").agg(F.min("v").alias("category"))
@@ -120,7 +120,7 @@ def slice_places_geojson(spark: SparkSession, tables_dir: str, write: bool = Tru
     keyed = members.join(
         quads.where(F.col("p") == N.o("acheneID")).select("g", F.col("s").alias("record")).distinct(), ["g", "record"]
     ).select("entity").distinct()
-    members = members.join(keyed, "entity", "left_semi").cache()
+    members = staged(members.join(keyed, "entity", "left_semi"), "slice_places_geojson")
     name = ent.latest_value(members, quads, N.o("name"), "name", trim=True)
     category = ent.latest_value(members, quads, N.o("category"), "category", trim=True)
     point = ent.latest_value(members, quads, N.o("geomPoint"), "wkt", trim=True)
@@ -139,6 +139,7 @@ def slice_places_geojson(spark: SparkSession, tables_dir: str, write: bool = Tru
         )
     )
     if write:
+        out = staged(out, "slice_places_geojson")
         gj.write_feature_collection(out, new_output_dir(spark, "slice_places_geojson"), id_col="id")
     return out
 
@@ -259,6 +260,7 @@ def export_graphs_nquads(spark: SparkSession, tables_dir: str, write: bool = Tru
     quads = _quads(spark, tables_dir).distinct()
     lines = quads.select("g", rdf_fn.nquad_line().alias("line"))
     if write:
+        lines = staged(lines, "export_graphs_nquads")
         rdf_sink.write_lines_by_graph(lines, new_output_dir(spark, "export_graphs_nquads"))
     return lines.select("line")
 

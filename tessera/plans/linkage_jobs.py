@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import ids
 from tessera.operators import graphs as gr
 from tessera.operators import linkage as lk
+from tessera.operators.catalog import changed_items
 from tessera.operators.entities import graph_files
-from tessera.session import new_output_dir, read_table
-from tessera.sinks import rdf as rdf_sink
+from tessera.session import new_output_dir, read_table, staged
 from tessera.vocab import DEFAULT, OWL_SAME_AS
 
 N = DEFAULT
@@ -50,12 +50,25 @@ def _source_graphs():
     return F.col("g").rlike("[0-7]$")
 
 
-def link_place_records(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
-    """sameAs links from places of graphs ending 0-7 to places of the other mapped graphs, by name."""
+def iri_quads(df: DataFrame, graph: str, subject: str, predicate: str, object: str) -> DataFrame:
+    """One quad of `graph` per row of `df`, from the IRI columns `subject` and `object`."""
+    none = F.lit(None).cast("string")
+    return df.select(
+        F.lit(graph).alias("g"), F.col(subject).alias("s"), F.lit(predicate).alias("p"), F.col(object).alias("o"),
+        F.lit("iri").alias("o_kind"), none.alias("datatype"), none.alias("lang"),
+    )
+
+
+def link_place_records(spark: SparkSession, tables_dir: str, write: bool = True, store_path: str | None = None) -> DataFrame:
+    """sameAs links from places of graphs ending 0-7 to places of the other mapped graphs, by name.
+
+    When writing, the links become the link graph of the store at
+    `store_path` (a new store under the shared folder when None).
+    """
     links = place_links(read_table(spark, tables_dir, "quads"), _source_graphs())
     if write:
-        lines = links.select(rdf_sink.triple_text(F.col("source"), OWL_SAME_AS, F.col("target")).alias("value"))
-        lines.write.mode("overwrite").text(new_output_dir(spark, "link_place_records"))
+        links = staged(links, "link_place_records")
+        gr.write_store(iri_quads(links, N.links, "source", OWL_SAME_AS, "target"), store_path or new_output_dir(spark, "link_place_records"))
     return links
 
 
@@ -65,54 +78,63 @@ def top_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.top_links(links, 100, MIN_CONFIDENCE).select("source", "target", "confidence", "rank")
 
 
-def aggregator_records(memberships: DataFrame, archive_files: DataFrame, datasets: DataFrame,
-                       quads: DataFrame) -> DataFrame:
-    """`(group, record, rank, key)`: the places of each aggregator's member files, in merge order.
+def file_places(files: DataFrame, quads: DataFrame) -> DataFrame:
+    """`(file_id, record, key)`: the places of files `(file_id, g)`; the key is the smallest trimmed, lower-cased name."""
+    keys = place_names(quads).groupBy("g", "s").agg(F.min("value").alias("key"))
+    places = gr.places(quads).join(keys, ["g", "s"], "left")
+    return files.join(places, "g").select("file_id", F.col("s").alias("record"), "key")
 
-    Files are ranked per aggregator by first success (never merged last),
-    then file id.  The key is the smallest trimmed, lower-cased name.
-    """
-    m = memberships.select("aggregator_id", "file_id", "first_success").distinct()
-    # One row per member file; an aggregator's file list is a small share of the catalog.
-    from pyspark.sql import Window
 
+def merge_order(memberships: DataFrame) -> DataFrame:
+    """`(group, file_id, rank)`: each aggregator's member files by first success (never merged last), then file id."""
     w = Window.partitionBy("aggregator_id").orderBy(F.col("first_success").asc_nulls_last(), "file_id")
-    ranked = m.withColumn("rank", F.row_number().over(w))
-    gfiles = graph_files(archive_files, datasets).select("file_id", "g")
-    keys = place_names(quads).groupBy("g", "s").agg(F.min("value").alias("key"))
-    places = gr.places(quads).join(keys, ["g", "s"], "left")
-    return ranked.join(gfiles, "file_id").join(places, "g").select(
-        F.col("aggregator_id").alias("group"), F.col("s").alias("record"), "rank", "key"
-    )
+    m = memberships.select("aggregator_id", "file_id", "first_success").distinct()
+    return m.select(F.col("aggregator_id").alias("group"), "file_id", F.row_number().over(w).alias("rank"))
 
 
-def aggregate_places(spark: SparkSession, tables_dir: str, write: bool = True,
-                     now: dt.datetime | None = None) -> DataFrame:
+def aggregate_places(spark: SparkSession, tables_dir: str, write: bool = True, now: dt.datetime | None = None,
+                     out: str | None = None, previous: str | None = None) -> DataFrame:
     """Fold each aggregator's member files, oldest first, into merged place entities.
 
-    When writing, the entity-to-record edges go to the master graph and a
-    new memberships snapshot stamps the first and last success times.
+    When writing, the folder `out` (a new one when None) gets the
+    entity-to-record edges as the master graph, the members' places, and the
+    memberships with the first and last success of each merged member.
+
+    With `previous`, the `out` of an earlier run, members whose dataset has not
+    run successfully since that merge are skipped: their places and stamps are
+    taken from there, and only the graphs of the others are read.
     """
     memberships, files, datasets, quads = (
         read_table(spark, tables_dir, t) for t in ("memberships", "archive_files", "datasets", "quads")
     )
-    recs = aggregator_records(memberships, files, datasets, quads)
-    out = lk.fold_by_key(recs).select(F.col("group").alias("aggregator_id"), "record", "entity")
+    found = graph_files(files, datasets).select("file_id", "g").distinct()
+    pairs = ["aggregator_id", "file_id"]
+    if previous:
+        stamps = spark.read.parquet(f"{previous}/memberships")
+        memberships = stamps.unionByName(memberships.join(stamps, pairs, "left_anti").select(stamps.columns))
+        due = changed_items(memberships, files, read_table(spark, tables_dir, "runs")).select(*pairs).distinct()
+        changed = due.select("file_id").distinct()
+        unchanged = spark.read.parquet(f"{previous}/places").join(changed, "file_id", "left_anti")
+        places = unchanged.unionByName(file_places(found.join(changed, "file_id", "left_semi"), quads))
+    else:
+        due = memberships.select(*pairs).distinct()
+        places = file_places(found.join(due, "file_id", "left_semi"), quads)
+    if write:
+        out = out or new_output_dir(spark, "aggregate_places")
+        places.write.parquet(f"{out}/places")
+        places = spark.read.parquet(f"{out}/places")
+    records = merge_order(memberships).join(places, "file_id").select("group", "record", "rank", "key")
+    entities = lk.fold_by_key(records).select(F.col("group").alias("aggregator_id"), "record", "entity")
     if write:
-        base = new_output_dir(spark, "aggregate_places")
-        edges = out.select(
-            F.lit(N.graph + "master").alias("g"), F.col("entity").alias("s"), F.lit(N.o("bristle")).alias("p"),
-            F.col("record").alias("o"), F.lit("iri").alias("o_kind"),
-            F.lit(None).cast("string").alias("datatype"), F.lit(None).cast("string").alias("lang"),
-        ).distinct()
-        gr.write_store(edges, f"{base}/master")
-        stamp = F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-        merged = memberships.select(
-            "aggregator_id", "file_id",
-            F.coalesce("first_success", stamp).alias("first_success"), stamp.alias("last_success"),
-        ).distinct()
-        merged.write.mode("overwrite").parquet(f"{base}/memberships")
-    return out
+        entities = staged(entities, "aggregate_places")
+        gr.write_store(iri_quads(entities.select("entity", "record").distinct(), N.graph + "master", "entity", N.o("bristle"), "record"), f"{out}/master")
+        merged = due.join(found, "file_id", "left_semi").withColumn("stamp", F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
+        memberships.select(*pairs, "first_success", "last_success").distinct().join(merged, pairs, "left").select(
+            *pairs,
+            F.coalesce("first_success", "stamp").alias("first_success"),
+            F.coalesce("stamp", "last_success").alias("last_success"),
+        ).write.parquet(f"{out}/memberships")
+    return entities
 
 
 def merge_feeds(records: DataFrame, max_distance: int = 1) -> DataFrame:
