@@ -25,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 #: A long paragraph is cut after so many words, counted from its start.
-WORDS = 32
+WORDS = 16
 PART = re.compile(r"(?:\S+\s*){1,%d}|\s+" % WORDS)
 
 

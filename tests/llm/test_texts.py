@@ -80,6 +80,13 @@ def test_fingerprints_recover_the_differing_paragraphs(spark):
         assert prints == [sketch(text), sketch("".join(lines[:300]))] and likeness == [compare(*prints)[0]]
 
 
+def test_short_texts_are_like_their_edited_versions():
+    for n in (24, 30, 47):
+        words = [f"word{i}" for i in range(n)]
+        edited = words[: n * 2 // 3] + ["other"] * (n - n * 2 // 3)
+        assert compare(sketch(" ".join(words)), sketch(" ".join(edited)))[0] > 0
+
+
 def brute_simhash(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", re.sub(rb"[A-Z]", lambda m: m[0].lower(), (text or "").encode()))
     grams = [b" ".join(words[i : i + 3]) for i in range(len(words) - 2)] if len(words) >= 3 else [b" ".join(words)] if words else []
