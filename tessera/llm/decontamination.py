@@ -22,6 +22,9 @@ from tessera.session import staged
 MASKS = ((0, 1, 3, 4, 5, 6), (0, 1, 2, 5, 8, 9))
 #: What a changed word costs where an equal word counts one.
 CHANGED = 2
+#: So many words in a row count as a passage if at most `TOLERATED` of them are changed.
+PASSAGE = 13
+TOLERATED = 2
 
 
 def word_hashes(text: Column) -> Column:
@@ -49,15 +52,25 @@ def seeds(hashes: Column) -> Column:
 
 
 def best_stretch(item: Column, document: Column, shift: Column) -> Column:
-    """The best balance of any stretch of `item` words laid on `document` words `shift` further on."""
-    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("best"))
-    gain = lambda i: F.when(F.get(item, i) == F.get(document, i + shift), 1).otherwise(-CHANGED)
+    """Struct `(best, passage)` of `item` words laid on `document` words `shift` further on.
+
+    `best` is the best balance of any stretch; `passage` tells whether any
+    `PASSAGE` words in a row have at most `TOLERATED` changed.
+    """
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("recent"), F.lit(0).alias("best"), F.lit(False).alias("passage"))
 
     def step(state: Column, i: Column) -> Column:
-        now = F.greatest(state["now"] + gain(i), F.lit(0))
-        return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"))
+        equal = F.get(item, i) == F.get(document, i + shift)
+        now = F.greatest(state["now"] + F.when(equal, 1).otherwise(-CHANGED), F.lit(0))
+        recent = F.shiftleft(state["recent"], 1).bitwiseAND((1 << PASSAGE) - 1) + F.when(equal, 1).otherwise(0)  # a bit for each equal word
+        return F.struct(
+            now.alias("now"),
+            recent.alias("recent"),
+            F.greatest(state["best"], now).alias("best"),
+            (state["passage"] | (F.bit_count(recent) >= PASSAGE - TOLERATED)).alias("passage"),
+        )
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), start, step, lambda s: s["best"])
+    return F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), start, step, lambda s: F.struct(s["best"].alias("best"), s["passage"].alias("passage")))
 
 
 def contaminated(
@@ -67,9 +80,11 @@ def contaminated(
     """One row `(id, item_id, evidence)` for each document and item that share a passage.
 
     `evidence` is the number of equal words less two for each changed word in
-    the best stretch; at least the given one is asked for.  A passage of 13
-    words with one changed word has 10.  Items and documents with fewer words
-    than that, empty and NULL texts match nothing.  Rows alike in all columns
+    the best stretch.  At least the given one is asked for, or 13 words in a
+    row of which at most two are changed; those have 7 or more.  Seven equal
+    words alone are no passage, as common phrases are that long.  Items and
+    documents with fewer words than asked for, empty and NULL texts match
+    nothing.  Rows alike in all columns
     used are reported once; other columns play no part.
     """
     found = verified(documents, items, id, item_id, text, evidence)
@@ -102,7 +117,8 @@ def verified(documents: DataFrame, items: DataFrame, id: str, item_id: str, text
     )
     laid = texts.join(hits, "key").select("key", "id", "item_key", "shift", word_hashes(F.col("text")).alias("words"))
     best = best_stretch(F.col("item"), F.col("words"), F.col("shift"))
-    return laid.join(asked, "item_key").select("key", "id", "item_id", best.alias("evidence")).where(F.col("evidence") >= evidence)
+    found = laid.join(asked, "item_key").select("key", "id", "item_id", best.alias("found"))
+    return found.where((F.col("found.best") >= evidence) | F.col("found.passage")).select("key", "id", "item_id", F.col("found.best").alias("evidence"))
 
 
 def without_contaminated(

@@ -180,6 +180,18 @@ def test_masks_allow_two_changed_words_in_thirteen():
         assert any(all(s + o not in changed for o in m) for m in MASKS for s in range(13 - m[-1]))
 
 
+def test_passages_with_two_changed_words_are_found(spark):
+    from itertools import combinations
+
+    item = [f"word{i}" for i in range(13)]
+    pairs = list(combinations(range(13), 2))
+    texts = [" ".join(["before", *("other" if i in pair else w for i, w in enumerate(item)), "after"]) for pair in pairs]
+    clean = [" ".join([*item[:7], *["other"] * 9]), " ".join(["other", *item[1:4], "other", *item[5:8], "other", *item[9:]])]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.evidence for r in contaminated(frame(spark, texts + clean), benchmark).collect()}
+    assert set(found) == set(range(len(pairs))) and min(found.values()) == 7
+
+
 def test_shards(spark):
     rows = [(i, i * 7 % 90) for i in range(500)] + [(None, None), (3, 21), (3, 21)]
     df = spark.createDataFrame(rows, "doc_id long, size long").withColumn("shard", F.lit("clash"))
