@@ -1,19 +1,23 @@
 """Remove passages that a corpus holds more than once, whatever document they stand in.
 
 A passage counts as repeated if it is covered by strings of `length` bytes
-that also start elsewhere.  Whether the string at a position starts earlier
-too is read from the suffix order: positions sorted by the text that follows
-them, ties by position.  There the previous smaller position of each suffix is
-the row before it, and their common prefix is the longest previous factor; the
-row after it tells the same of later copies.
+that also start elsewhere.  Such strings are found by hash: windows of
+`length` bytes are sorted by hashes of their bytes, ties by position.  Equal
+windows then stand side by side, the row before is an earlier copy and the row
+after a later one.
 
-Sorting every position of a corpus would take many times its size, so the
-order is built in two steps, both of which lose no match:
+This is no suffix order: rows do not follow the text, neighbours have no
+common prefix unless they are equal, and longest previous factors are not
+known.  They are not needed, because a longer repeated passage is covered by
+windows that overlap.
+
+A row for every position of a corpus, in either order, would take many times
+its size, so windows are compared in two steps, both of which lose no match:
 
 1. Each window of `length` bytes has an anchor, the 64-byte string in it with
    the smallest hash.  Neighbouring windows share anchors, about one for 69
-   bytes.  The runs of windows that share one are sorted by anchor and by all
-   the bytes they cover, and runs that are alike as a whole repeat as a whole.
+   bytes.  The runs of windows that share one are sorted by hashes of the anchor
+   and of all the bytes they cover, and runs that are alike as a whole repeat as a whole.
 2. Only where an anchor occurs in runs that differ, one run of each kind is
    taken apart and its single windows are sorted.
 
@@ -192,7 +196,7 @@ def list_windows(length: int) -> Callable:
 
 
 def compare_windows(keep_first: bool) -> Callable:
-    """Walk the sorted windows: a window is repeated if its previous (or next) smaller neighbour has the same bytes.
+    """Walk the sorted windows: a window is repeated if the row before (or after) has the same hashes.
 
     The first and last window of a task are passed on as `edge`, to be
     compared with those of the neighbouring tasks.
