@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm import piece_codec
 from tessera.llm.bpe import Vocabulary, tokenizer_path
 from tessera.llm.bpe_codec import round_trip
 from tessera.llm.decontamination import contaminated
+from tessera.llm.fill_in_middle import fill_in_middle, restore
 from tessera.llm.language_id import learn_languages
 from tessera.llm.quality import learn_quality
 from tessera.llm.repeated_text import remove_repeats
@@ -36,9 +38,18 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
-    vocabulary = Vocabulary.load(tokenizer_path("word_bpe_49k.json"))
-    documents = read_documents(spark, tables_dir)
-    coded = documents.select("doc_id", round_trip(F.col("text"), vocabulary).alias("coded")).select("doc_id", "coded.*")
+    return coding_digests(spark, tables_dir, round_trip(F.col("text"), Vocabulary.load(tokenizer_path("word_bpe_49k.json"))))
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What `encode_documents` returns, for a SentencePiece vocabulary with begin and end ids."""
+    vocabulary = piece_codec.PieceVocabulary(tokenizer_path("piece_bpe_32k.model"))
+    return coding_digests(spark, tables_dir, piece_codec.round_trip(F.col("text"), vocabulary))
+
+
+def coding_digests(spark: SparkSession, tables_dir: str, coded: Column) -> DataFrame:
+    """Token count and digests of every document from its packed ids and decoded text in `coded`."""
+    coded = read_documents(spark, tables_dir).select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -47,6 +58,20 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle example of every document: its form and cuts, with digests of the example and of the text rebuilt from it."""
+    made = fill_in_middle(read_documents(spark, tables_dir).select("doc_id", "text"), "doc_id")
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest document id of its group of near duplicates."""
     return near_duplicate_groups(read_documents(spark, tables_dir))
