@@ -6,15 +6,17 @@ position, and the last token of the prefix is the one that stays apart from
 the last token of what stands before it.  Reading the table from the end of
 the text backwards gives the ids.  No merge is ever carried out.
 
-Texts are cut before each run of spaces, which no token crosses, and around
-characters that no token holds; these become bytes.
+Texts are cut where no token can stand on both sides: before a run of spaces,
+and between groups of characters that no token mixes, such as letters and
+punctuation.  Characters that no token holds become bytes.
 """
 
 from __future__ import annotations
 
 import codecs
+import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -26,10 +28,10 @@ from pyspark.sql.functions import pandas_udf
 
 from tessera.llm.bpe import Vocabulary
 
-#: Stands for a space in tokens.
+#: Stands for a space in the tokens of a model file.
 SPACE = "▁"
 #: Chunks whose ids a worker keeps; the table is cleared beyond it, which costs time but changes no id.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 1_000_000
 
 
 class PieceVocabulary:
@@ -43,7 +45,7 @@ class PieceVocabulary:
         self.begin, self.end = model.bos_id(), model.eos_id()
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         ids = {
-            model.id_to_piece(i): i
+            model.id_to_piece(i).replace(SPACE, " "): i
             for i in numbers
             if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i))
         }
@@ -54,9 +56,12 @@ class PieceVocabulary:
             if t[:k] in ids and t[k:] in ids
         }
         self.merging = Vocabulary(ids, merges, {})
+        self.chunk = "|".join([*(f" *[{re.escape(g)}]+" for g in connected_letters(ids)), " +", "."])
+        with open(path, "rb") as f:
+            self.digest = hashlib.sha256(f.read()).hexdigest()
         # A token can be the sum of several pairs, but its own text is always merged in the same order.
         self.merging.halves = {i: (*pair, merges[pair][0]) for t, i in ids.items() if (pair := self.last_merge(t))}
-        self.names = {i: t.replace(SPACE, " ").encode() for t, i in ids.items()} | {i: bytes((b,)) for b, i in enumerate(self.bytes)}
+        self.names = {i: t.encode() for t, i in ids.items()} | {i: bytes((b,)) for b, i in enumerate(self.bytes)}
 
     def last_merge(self, token: str) -> tuple[int, int] | None:
         """The pair that makes up `token` when its text is merged; None for single characters and for tokens never reached."""
@@ -69,6 +74,18 @@ class PieceVocabulary:
         return tuple(parts) if tuple(parts) in merges else None
 
 
+def connected_letters(tokens: Iterable[str]) -> list[str]:
+    """Characters in groups that no token mixes; those that have no neighbour in any token share a group."""
+    groups = {}
+    for token in tokens:
+        letters = set(token.lstrip(" "))
+        joined = set().union(letters, *(groups[c] for c in letters if c in groups))
+        if len(joined) > max((len(groups.get(c, "")) for c in letters), default=0):
+            groups.update(dict.fromkeys(joined, joined))
+    distinct = {id(g): "".join(sorted(g)) for g in groups.values()}.values()
+    return [g for g in distinct if len(g) > 1] + ["".join(g for g in distinct if len(g) == 1)]
+
+
 class SeamVerdicts(dict):
     """Whether two tokens side by side stay apart, by pair; each pair is tested once."""
 
@@ -77,7 +94,7 @@ class SeamVerdicts(dict):
         self.merging = merging
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= 4 * TABLE_SIZE:
+        if len(self) >= TABLE_SIZE:
             self.clear()
         self[pair] = apart = self.merging.stays_apart(*pair)
         return apart
@@ -97,26 +114,25 @@ class PieceEncoder(dict):
             if len(token) == 1 or i in merging.halves:
                 self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
-        letters = re.escape("".join(sorted({c for t in merging.ids for c in t} - {SPACE})))
-        self.chunk = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|.", re.DOTALL)
-
-    def prefix_table(self, chunk: str) -> tuple[list[int], list[int]]:
-        """Id and length of the last token of each prefix of `chunk`, from the empty one on; length 0 where there is none."""
-        tokens, lengths, apart = [-1] * (len(chunk) + 1), [0] * (len(chunk) + 1), self.apart
-        for at, (token, length) in self.automaton.iter(chunk):
-            end = at + 1
-            if not lengths[end] and (end == length or apart[tokens[end - length], token]):
-                tokens[end], lengths[end] = token, length
-        return tokens, lengths
+        self.chunk = re.compile(vocabulary.chunk, re.DOTALL)
+
+    def prefix_table(self, chunk: str) -> list[tuple[int, int]]:
+        """Id and length of the last token of each prefix of `chunk`, from the empty one on; None where there is none."""
+        last, apart = [None] * (len(chunk) + 1), self.apart
+        for at, token in self.automaton.iter(chunk):
+            if last[at + 1] is None:
+                start = at + 1 - token[1]
+                if not start or apart[last[start][0], token[0]]:
+                    last[at + 1] = token
+        return last
 
     def __missing__(self, chunk: str) -> bytes:
-        tokens, lengths = self.prefix_table(chunk)
-        at = len(chunk)
-        if lengths[at]:
-            ids = []
+        last, at, ids = self.prefix_table(chunk), len(chunk), []
+        if last[at]:
             while at:
-                ids.append(tokens[at])
-                at -= lengths[at]
+                token, length = last[at]
+                ids.append(token)
+                at -= length
             ids.reverse()
         else:  # one character that no token holds
             ids = [self.byte_ids[b] for b in chunk.encode()]
@@ -131,7 +147,19 @@ class PieceEncoder(dict):
         """Ids of `text` as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        return b"".join(map(self.__getitem__, self.chunk.findall(SPACE + text.replace(" ", SPACE))))
+        return b"".join(map(self.__getitem__, self.chunk.findall(" " + text.replace(SPACE, " "))))
+
+
+#: The encoder that a Python worker keeps from task to task, by the digest of its vocabulary.
+KEPT: dict[str, PieceEncoder] = {}
+
+
+def kept_encoder(vocabulary: PieceVocabulary) -> PieceEncoder:
+    """The worker's encoder of this vocabulary, with all chunks it has learnt; another vocabulary replaces it."""
+    if vocabulary.digest not in KEPT:
+        KEPT.clear()
+        KEPT[vocabulary.digest] = PieceEncoder(vocabulary)
+    return KEPT[vocabulary.digest]
 
 
 def one_mark_a_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -167,7 +195,7 @@ def round_trip(text: Column, vocabulary: PieceVocabulary) -> Column:
 
     @pandas_udf("ids binary, decoded string")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(vocabulary)
+        encoder = kept_encoder(vocabulary)
         begin, end = (np.array(i, "<u4").tobytes() for i in (vocabulary.begin, vocabulary.end))
         for texts in batches:
             ids = [encoder.encode(t) for t in texts]
@@ -182,7 +210,7 @@ def encode(text: Column, vocabulary: PieceVocabulary) -> Column:
 
     @pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PieceEncoder(vocabulary)
+        encoder = kept_encoder(vocabulary)
         for texts in batches:
             yield pd.Series([np.frombuffer(encoder.encode(t), "<i4") for t in texts], dtype=object)
 
