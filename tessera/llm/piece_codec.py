@@ -14,9 +14,9 @@ punctuation.  Characters that no token holds become bytes.
 from __future__ import annotations
 
 import codecs
-import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -38,9 +38,23 @@ class PieceVocabulary:
     """Tokens of a merge-type SentencePiece model whose texts are taken as they are, with byte fallback."""
 
     def __init__(self, path: str):
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        with open(path, "rb") as f:
+            self.read(f.read())
+
+    def __reduce__(self) -> tuple:
+        """Tasks get the model file's bytes; a worker reads them once for all its tasks."""
+        return kept_vocabulary, (self.model,)
+
+    @cached_property
+    def encoder(self) -> PieceEncoder:
+        """An encoder that keeps the chunks it has learnt from task to task."""
+        return PieceEncoder(self)
+
+    def read(self, data: bytes) -> None:
+        model = sentencepiece.SentencePieceProcessor(model_proto=data)
+        self.model = data
         if model.normalize("\ufb01  a") != f"{SPACE}\ufb01{SPACE}{SPACE}a":
-            raise ValueError(f"{path} changes texts before it encodes them")
+            raise ValueError("the model changes texts before it encodes them")
         numbers = range(model.get_piece_size())
         self.begin, self.end = model.bos_id(), model.eos_id()
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -57,8 +71,6 @@ class PieceVocabulary:
         }
         self.merging = Vocabulary(ids, merges, {})
         self.chunk = "|".join([*(f" *[{re.escape(g)}]+" for g in connected_letters(ids)), " +", "."])
-        with open(path, "rb") as f:
-            self.digest = hashlib.sha256(f.read()).hexdigest()
         # A token can be the sum of several pairs, but its own text is always merged in the same order.
         self.merging.halves = {i: (*pair, merges[pair][0]) for t, i in ids.items() if (pair := self.last_merge(t))}
         self.names = {i: t.encode() for t, i in ids.items()} | {i: bytes((b,)) for b, i in enumerate(self.bytes)}
@@ -86,17 +98,23 @@ def connected_letters(tokens: Iterable[str]) -> list[str]:
     return [g for g in distinct if len(g) > 1] + ["".join(g for g in distinct if len(g) == 1)]
 
 
-class SeamVerdicts(dict):
-    """Whether two tokens side by side stay apart, by pair; each pair is tested once."""
+@lru_cache(maxsize=1)
+def kept_vocabulary(model: bytes) -> PieceVocabulary:
+    """The vocabulary of a model file's bytes; a process keeps the latest."""
+    vocabulary = PieceVocabulary.__new__(PieceVocabulary)
+    vocabulary.read(model)
+    return vocabulary
+
 
-    def __init__(self, merging: Vocabulary):
+class Seams(dict):
+    """Whether a token stays apart from the one before it, by the id of that one; each pair is tested once."""
+
+    def __init__(self, merging: Vocabulary, token: int):
         super().__init__()
-        self.merging = merging
+        self.merging, self.token = merging, token
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= TABLE_SIZE:
-            self.clear()
-        self[pair] = apart = self.merging.stays_apart(*pair)
+    def __missing__(self, left: int) -> bool:
+        self[left] = apart = self.merging.stays_apart(left, self.token)
         return apart
 
 
@@ -106,23 +124,23 @@ class PieceEncoder(dict):
     def __init__(self, vocabulary: PieceVocabulary):
         super().__init__()
         merging = vocabulary.merging
-        self.apart = SeamVerdicts(merging)
-        self.packed = {i: np.array(i, "<u4").tobytes() for i in vocabulary.names}
-        self.byte_ids = vocabulary.bytes
+        self.bytes = [np.array(i, "<u4").tobytes() for i in vocabulary.bytes]
         self.automaton = ahocorasick.Automaton()
+        self.seams = []
         for token, i in merging.ids.items():
             if len(token) == 1 or i in merging.halves:
-                self.automaton.add_word(token, (i, len(token)))
+                self.seams.append(Seams(merging, i))
+                self.automaton.add_word(token, (i, len(token), self.seams[-1], np.array(i, "<u4").tobytes()))
         self.automaton.make_automaton()
         self.chunk = re.compile(vocabulary.chunk, re.DOTALL)
 
-    def prefix_table(self, chunk: str) -> list[tuple[int, int]]:
-        """Id and length of the last token of each prefix of `chunk`, from the empty one on; None where there is none."""
-        last, apart = [None] * (len(chunk) + 1), self.apart
+    def prefix_table(self, chunk: str) -> list[tuple | None]:
+        """The last token of each prefix of `chunk`, from the empty one on, as id, length, seams and packed id."""
+        last = [None] * (len(chunk) + 1)
         for at, token in self.automaton.iter(chunk):
             if last[at + 1] is None:
                 start = at + 1 - token[1]
-                if not start or apart[last[start][0], token[0]]:
+                if not start or token[2][last[start][0]]:
                     last[at + 1] = token
         return last
 
@@ -130,16 +148,18 @@ class PieceEncoder(dict):
         last, at, ids = self.prefix_table(chunk), len(chunk), []
         if last[at]:
             while at:
-                token, length = last[at]
-                ids.append(token)
+                _, length, _, packed = last[at]
+                ids.append(packed)
                 at -= length
             ids.reverse()
         else:  # one character that no token holds
-            ids = [self.byte_ids[b] for b in chunk.encode()]
-        packed = b"".join(map(self.packed.__getitem__, ids))
+            ids = [self.bytes[b] for b in chunk.encode()]
+        packed = b"".join(ids)
         if len(chunk) <= 64:
             if len(self) >= TABLE_SIZE:
                 self.clear()
+                for seam in self.seams:
+                    seam.clear()
             self[chunk] = packed
         return packed
 
@@ -150,18 +170,6 @@ class PieceEncoder(dict):
         return b"".join(map(self.__getitem__, self.chunk.findall(" " + text.replace(SPACE, " "))))
 
 
-#: The encoder that a Python worker keeps from task to task, by the digest of its vocabulary.
-KEPT: dict[str, PieceEncoder] = {}
-
-
-def kept_encoder(vocabulary: PieceVocabulary) -> PieceEncoder:
-    """The worker's encoder of this vocabulary, with all chunks it has learnt; another vocabulary replaces it."""
-    if vocabulary.digest not in KEPT:
-        KEPT.clear()
-        KEPT[vocabulary.digest] = PieceEncoder(vocabulary)
-    return KEPT[vocabulary.digest]
-
-
 def one_mark_a_byte(error: UnicodeDecodeError) -> tuple[str, int]:
     """Replace each byte that belongs to no character by one replacement character."""
     return "\ufffd" * (error.end - error.start), error.end
@@ -195,7 +203,7 @@ def round_trip(text: Column, vocabulary: PieceVocabulary) -> Column:
 
     @pandas_udf("ids binary, decoded string")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = kept_encoder(vocabulary)
+        encoder = vocabulary.encoder
         begin, end = (np.array(i, "<u4").tobytes() for i in (vocabulary.begin, vocabulary.end))
         for texts in batches:
             ids = [encoder.encode(t) for t in texts]
@@ -210,7 +218,7 @@ def encode(text: Column, vocabulary: PieceVocabulary) -> Column:
 
     @pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = kept_encoder(vocabulary)
+        encoder = vocabulary.encoder
         for texts in batches:
             yield pd.Series([np.frombuffer(encoder.encode(t), "<i4") for t in texts], dtype=object)
 
