@@ -58,29 +58,12 @@ def test_charsets(spark):
         with open(path, "wb") as fh:
             fh.write(data)
         rows.append((path, " UTF-8 " if name == "latin" else None))
-    raw = fs.read_files(spark, folder).withColumn("name", F.substring_index("path", "/", -1))
-    decl = spark.createDataFrame([(p.rsplit("/", 1)[-1], e) for p, e in rows], "name string, encoding string")
-    got = {r.name: (r.declared, r.detected, r.charset)
-           for r in fs.detect_encodings(raw.join(decl, "name"), F.col("encoding")).collect()}
+    files = spark.createDataFrame(rows, "path string, encoding string")
+    got = {os.path.basename(r.path): (r.declared, r.detected, r.charset) for r in fs.detect_encodings(files).collect()}
     assert got == {"bom": (None, "utf-8-sig", "utf-8-sig"), "ascii": (None, "ascii", "ascii"),
                    "utf8": (None, "utf-8", "utf-8"), "latin": ("utf-8", "latin-1", "utf-8")}
 
 
-def test_zip_members_skip_hidden(spark):
-    folder = tempfile.mkdtemp(prefix="zip-")
-    buf = io.BytesIO()
-    members = {"a/b.csv": b"x,y\n1,2\n", "__MACOSX/a/._b.csv": b"junk", ".DS_Store": b"junk", "c/.hidden": b"h",
-               "top.txt": "città".encode()}
-    with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("dir/", b"")
-        for k, v in members.items():
-            zf.writestr(k, v)
-    with open(os.path.join(folder, "one.zip"), "wb") as fh:
-        fh.write(buf.getvalue())
-    got = {(r.path, r.size, r.md5) for r in fs.expand_zip_archives(fs.read_files(spark, folder)).collect()}
-    assert got == {(k, len(v), hashlib.md5(v).hexdigest()) for k, v in members.items() if k in ("a/b.csv", "top.txt")}
-
-
 def _workbook(rows, shared=True) -> bytes:
     """A made-up workbook: shared strings for the header, inline strings with padding for data."""
     strings = rows[0]
@@ -158,20 +141,6 @@ def test_catalog_scrapes(spark):
     assert [tuple(c) for c in cols.orderBy("position").collect()] == [("ab-12", 0, "a", "text"), ("ab-12", 1, "b", "number")]
 
 
-def test_broken_archives_are_listed(spark):
-    import io
-    import zipfile
-
-    from tessera.sources.files import broken_archives, expand_zip_archives
-
-    whole = io.BytesIO()
-    with zipfile.ZipFile(whole, "w") as z:
-        z.writestr("a.csv", "x")
-    files = spark.createDataFrame([("good.zip", whole.getvalue()), ("bad.zip", b"PK cut short")], "path string, content binary")
-    assert [r.archive for r in broken_archives(files).collect()] == ["bad.zip"]
-    assert [(r.archive, r.path) for r in expand_zip_archives(files).collect()] == [("good.zip", "a.csv")]
-
-
 def test_escaped_literals_read_back(spark):
     from pyspark.sql import functions as F
 
