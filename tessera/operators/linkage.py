@@ -55,6 +55,86 @@ def similar_values(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     return cand.select("v1", "v2", d.alias("d")).where(F.col("d") >= 0)
 
 
+def relatively_similar(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """`(v1, v2, d, length)` for distinct values of `left.value` and `right.value` whose distance `d` suits their length.
+
+    `d` is at most `percent` hundredths of `length`, that of the longer value,
+    rounded down.  Values that may differ in two characters or fewer meet in
+    deletion variants.  Longer ones are cut into one piece more than they may
+    have differences, so one piece stands unchanged in the other value, moved
+    by no more places than there are differences.
+    """
+    sides = left.select("value", F.lit(True).alias("is_left")).union(right.select("value", F.lit(False).alias("is_left")))
+    values = sides.where(F.col("value").isNotNull()).distinct().withColumn("n", F.char_length("value"))
+
+    def bound(n: Column) -> Column:
+        return F.floor(n * percent / 100).cast("int")
+
+    value, n = F.col("value"), F.col("n")
+    own = bound(n)
+    variants = F.when(own == 0, F.array("value")).when(own == 1, deletion_variants(value, 1)).when(own == 2, deletion_variants(value, 2))
+    keyed = values.select("value", "is_left", F.explode(variants).alias("key"))
+
+    def pieces(longer: Column, moves: Column) -> Column:
+        """`(longer, i, text)` of each piece of a value with `longer` characters, taken from `value` moved by each of `moves`."""
+        parts = bound(longer) + 1
+        at = lambda i: F.floor(i * longer / parts).cast("int")
+        return F.flatten(F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.transform(
+            F.filter(moves, lambda m: (at(i) + m >= 0) & (at(i) + m < n)),
+            lambda m: F.struct(longer.alias("longer"), i.alias("i"), value.substr(at(i) + m + 1, at(i + 1) - at(i)).alias("text")))))
+
+    whole = values.where(own > 2).select("value", "is_left", F.explode(pieces(n, F.array(F.lit(0)))).alias("key"))
+    longest = F.floor(n * 100 / (100 - percent)).cast("int")
+    lengths = F.filter(F.sequence(n, longest), lambda m: bound(m) > 2)
+    shorter = values.where(bound(longest) > 2).select(
+        "value", "is_left", F.explode(F.flatten(F.transform(lengths, lambda m: pieces(m, F.sequence(-bound(m), bound(m)))))).alias("key")
+    )
+
+    def met(a: DataFrame, b: DataFrame) -> DataFrame:
+        pairs = a.alias("a").join(b.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.is_left") != F.col("b.is_left")))
+        first = lambda x, y: F.when(F.col("a.is_left"), F.col(f"{x}.value")).otherwise(F.col(f"{y}.value"))
+        return pairs.select(first("a", "b").alias("v1"), first("b", "a").alias("v2"))
+
+    candidates = met(keyed.where("is_left"), keyed.where("NOT is_left")).union(met(shorter, whole)).distinct()
+    length = F.greatest(F.char_length("v1"), F.char_length("v2"))
+    return candidates.select("v1", "v2", F.levenshtein("v1", "v2").alias("d"), length.alias("length")).where(F.col("d") <= bound(F.col("length")))
+
+
+def weighted_links(source: DataFrame, target: DataFrame, weights: dict[str, int], name_weight: int = 2, percent: int = 20,
+                   min_percent: int = 75) -> DataFrame:
+    """`(source, target, confidence)` for records alike in a weighted mean of several fields.
+
+    Records are `(id, name, ...)` with an array of values per field, in which
+    the best pair of values counts.  Names must be there and score 1 less
+    their distance over `percent` hundredths of the longer name; they need more than 0.  The
+    fields of `weights` score 1 if a value is equal and 0 if not, and are left
+    out where a side has none.  Links reach `min_percent` hundredths, reckoned
+    in whole numbers.  An id on several records keeps its best link.
+    """
+    names = lambda df: df.select(F.explode("name").alias("value"))
+    # The lowest score that a name may have where all other fields agree.
+    total = name_weight + sum(weights.values())
+    lowest = max(0, min_percent * total - 100 * sum(weights.values()))
+    allowed = percent * (100 * name_weight - lowest) // (100 * name_weight)
+    alike = relatively_similar(names(source), names(target), allowed)
+
+    def side(df: DataFrame, value: str, mark: str) -> DataFrame:
+        return df.select(F.col("id").alias(mark), F.explode(F.array_distinct("name")).alias(value), *[F.col(f).alias(f"{mark}_{f}") for f in weights])
+
+    pairs = alike.join(side(source, "v1", "source"), "v1").join(side(target, "v2", "target"), "v2")
+    # Scores are counted in parts of percent * length, so that limits are exact.
+    unit = F.lit(percent) * F.col("length")
+    name_score = unit - 100 * F.col("d")
+    gained, possible = name_weight * name_score, F.lit(name_weight)
+    for field, weight in weights.items():
+        a, b = F.col(f"source_{field}"), F.col(f"target_{field}")
+        there = (F.size(a) > 0) & (F.size(b) > 0)
+        gained = gained + F.when(there & F.arrays_overlap(a, b), weight * unit).otherwise(0)
+        possible = possible + F.when(there, weight).otherwise(0)
+    good = pairs.where((name_score > 0) & (100 * gained >= min_percent * possible * unit))
+    return good.groupBy("source", "target").agg(F.max(gained / (possible * unit)).alias("confidence"))
+
+
 def similarity_links(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
     """Best distance per record pair: `(id1, id2, d)` over `left (id, value)` and `right (id, value)`.
 
@@ -119,3 +199,24 @@ def fold_by_key(records: DataFrame) -> DataFrame:
     return labelled.join(best, ["group", "component"]).select(
         "group", "record", F.col("first.record").alias("entity")
     ).distinct()
+
+
+def merge_report(members: DataFrame, records: DataFrame) -> DataFrame:
+    """What each member file adds when those that are due are merged one after the other.
+
+    `members` holds `(group, file_id, rank, due)`, `records` `(group, file_id,
+    record, key)`.  The master of a group starts with all members that are not due;
+    the others follow by rank.  Returns `(group, file_id, due, records,
+    matched)`, `matched` being the records of a merged file whose key the
+    master held before it.  A key is there from its first file on, so the first
+    rank of each key replaces the loop; files are reduced to counts per key,
+    so a very common key has one row per file.
+    """
+    keys = records.groupBy("group", "file_id", "key").agg(F.count_distinct("record").alias("n"))
+    order = F.when(F.col("due"), F.col("rank")).otherwise(0)
+    held = members.withColumn("order", order).join(keys, ["group", "file_id"], "left")
+    first = held.where(F.col("key").isNotNull()).groupBy("group", "key").agg(F.min("order").alias("first"))
+    known = held.join(first, ["group", "key"], "left").withColumn("known", F.col("due") & (F.col("first") < F.col("order")))
+    return known.groupBy("group", "file_id", "due").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("records"), F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).alias("matched")
+    )

@@ -174,3 +174,19 @@ def label_is_valid(label):
         & rest.rlike("[\\p{IsLowercase}\\p{IsUppercase}\\p{Lt}]")
         & ~rest.rlike("[\\p{IsUppercase}\\p{Lt}]")
     )
+
+
+def missing_translations(members: DataFrame, quads: DataFrame, languages: list[str], names: Names = DEFAULT) -> DataFrame:
+    """`(entity, missing, labels)`: the entities of `members (record, entity)` without a label in one of `languages`.
+
+    Labels are those of the member records in mapped graphs.  Blank labels do
+    not count, and language tags compare without case.
+    """
+    labels = quads.where((F.col("p") == RDFS_LABEL) & in_mapped_graphs(names) & (F.trim("o") != "")).select(
+        F.col("s").alias("record"), F.col("o").alias("label"), F.lower("lang").alias("lang")
+    )
+    per_entity = members.distinct().join(labels.distinct(), "record", "left").groupBy("entity").agg(
+        F.collect_set("lang").alias("langs"), F.sort_array(F.collect_set("label")).alias("labels")
+    )
+    needed = F.array(*[F.lit(x) for x in sorted(languages)])
+    return per_entity.select("entity", F.array_except(needed, "langs").alias("missing"), "labels").where(F.size("missing") > 0)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions import ids
 from tessera.functions import text as tx
+from tessera.operators import catalog as cat
 from tessera.operators import graphs as gr
 from tessera.operators import tables as tb
-from tessera.session import new_output_dir, read_table
+from tessera.session import new_output_dir, read_table, staged
 from tessera.vocab import DEFAULT, RDF_TYPE, XSD_DATETIME
 
 N = DEFAULT
@@ -206,6 +207,55 @@ def export_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def town_names(recipes: DataFrame) -> DataFrame:
+    """`(name, match_id, match_name)` for each trimmed, lower-cased name of a town learnt from reconciliation steps.
+
+    Original texts and matched names both count.  A name shared by several
+    towns belongs to the smallest id; a town is called by its smallest name.
+    """
+    aliases = cat.extract_aliases(recipes, N.resource)
+    towns = aliases.groupBy("match_id").agg(F.min("match_name").alias("match_name"))
+    names = aliases.select("match_id", F.explode(F.array("similar", "match_name")).alias("name"))
+    names = names.select("match_id", F.lower(F.trim("name")).alias("name")).where(F.col("name") != "")
+    return names.groupBy("name").agg(F.min("match_id").alias("match_id")).join(towns, "match_id")
+
+
+def reconcile_event_cities(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
+    """The known town that each event row's city names, if any.
+
+    When writing, cities without a match go to a report with their number of rows.
+    """
+    events = _events(spark, tables_dir).select("file_id", "row_num", "city", F.lower(F.trim("city")).alias("name"))
+    found = events.join(town_names(read_table(spark, tables_dir, "recipes")), "name", "left")
+    if write:
+        found = staged(found, "reconcile_event_cities")
+        unmatched = found.where(F.col("match_id").isNull() & (F.col("name") != "")).groupBy("city").agg(F.count("*").alias("rows"))
+        unmatched.write.parquet(new_output_dir(spark, "unmatched_cities"))
+    return found.select("file_id", "row_num", "city", "match_id", "match_name")
+
+
+def build_event_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event once: title, city and start with its listings, web addresses and the public sources that list it.
+
+    Rows without a title or a start are no events.  Private sources are not named.
+    """
+    files, datasets, publishers = (read_table(spark, tables_dir, t) for t in ("archive_files", "datasets", "publishers"))
+    public = publishers.where("is_public").select("publisher_id", F.col("name").alias("source"))
+    sources = files.join(datasets, "dataset_id").join(public, "publisher_id").select("file_id", "source")
+    rows = clean_titles(_events(spark, tables_dir).select("file_id", "row_num", "title", "city", "url", tx.parse_date("date").alias("start")))
+    events = rows.where((F.col("title") != "") & F.col("start").isNotNull()).withColumn("city", F.nullif("city", F.lit("")))
+    # Counted per file first, so an event that a file repeats very often costs one row of that file.
+    key = ["title", "city", "start"]
+    by_file = events.groupBy(*key, "file_id").agg(
+        F.count_distinct("row_num").alias("listings"), F.collect_set(F.when(F.trim("url") != "", F.trim("url"))).alias("urls")
+    )
+    return by_file.join(sources, "file_id", "left").groupBy(*key).agg(
+        F.sum("listings").alias("listings"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("urls")))).alias("urls"),
+        F.sort_array(F.collect_set("source")).alias("sources"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables stating what each job returns.
 
@@ -288,3 +338,23 @@ t AS (
 SELECT DISTINCT * FROM t WHERE o IS NOT NULL AND trim(o) <> ''"""
 
 EXPORT_TABLE_CSV_SQL = "SELECT file_id, row_num, title, notes, email FROM event_rows"
+
+RECONCILE_EVENT_CITIES_SQL = """WITH st AS (
+  SELECT json_extract(r.history, '$[' || (s.i - 1) || ']') AS step
+  FROM recipes r, LATERAL (SELECT generate_series AS i FROM generate_series(1, CAST(json_array_length(r.history) AS BIGINT))) s),
+aliases AS (SELECT step->>'$.operation.similarValue' AS a, step->>'$.operation.match.id' AS id, step->>'$.operation.match.name' AS b
+  FROM st WHERE step->>'$.operation.op' = 'core/recon' AND starts_with(step->>'$.operation.match.id', 'http://example.org/resource/')),
+names AS (SELECT lower(trim(n)) AS n, min(id) AS id FROM (SELECT a AS n, id FROM aliases UNION ALL SELECT b, id FROM aliases) WHERE trim(n) <> '' GROUP BY 1)
+SELECT e.file_id, e.row_num, e.city, names.id AS match_id, (SELECT min(b) FROM aliases WHERE aliases.id = names.id) AS match_name
+FROM event_rows e LEFT JOIN names ON lower(trim(e.city)) = names.n"""
+
+BUILD_EVENT_CALENDAR_SQL = f"""WITH e AS (
+  SELECT t.file_id, t.row_num, t.title, nullif(t.city, '') AS city, d.start, nullif(trim(d.url), '') AS url
+  FROM (SELECT DISTINCT * FROM ({TRANSFORM_EVENT_TITLES_SQL})) t
+  JOIN (SELECT DISTINCT file_id, row_num, url, CAST({_PARSED_DATE} AS TIMESTAMP) AS start FROM event_rows) d USING (file_id, row_num)
+  WHERE t.title <> '' AND d.start IS NOT NULL),
+p AS (SELECT f.file_id, p.name FROM archive_files f JOIN datasets USING (dataset_id) JOIN publishers p USING (publisher_id) WHERE p.is_public)
+SELECT title, city, start, count(DISTINCT (e.file_id, row_num)) AS listings,
+  coalesce(list_sort(list(DISTINCT url) FILTER (url IS NOT NULL)), []) AS urls,
+  coalesce(list_sort(list(DISTINCT p.name) FILTER (p.name IS NOT NULL)), []) AS sources
+FROM e LEFT JOIN p USING (file_id) GROUP BY title, city, start"""

@@ -241,6 +241,12 @@ def compact_iris(spark: SparkSession, tables_dir: str) -> DataFrame:
     return iris.select("iri", rdf_fn.compact_iri(F.col("iri"), PREFIXES).alias("compact"))
 
 
+def missing_translations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged places that lack an Italian or an English label: a work list for translators."""
+    quads = _quads(spark, tables_dir)
+    return qa.missing_translations(ent.place_entities(quads), quads, ["en", "it"])
+
+
 def audit_label_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels of the mapped graphs whose letter case is wrong."""
     return qa.audit_labels(_quads(spark, tables_dir))
@@ -513,3 +519,13 @@ EXPORT_GRAPHS_NQUADS_SQL = f"""SELECT DISTINCT
             CASE WHEN datatype IS NOT NULL THEN '^^<' || datatype || '>' WHEN lang IS NOT NULL THEN '@' || lang ELSE '' END
   END || ' <' || g || '> .' AS line
 FROM quads"""
+
+
+MISSING_TRANSLATIONS_SQL = f"""WITH RECURSIVE {PLACES_CTE},
+seeds AS (SELECT DISTINCT s FROM places),
+{COMPONENTS_CTE},
+labels AS (SELECT DISTINCT s, o, lower(lang) AS lang FROM quads WHERE p = '{RDFS_LABEL}' AND starts_with(g, '{_MAPPED}') AND trim(o) <> ''),
+e AS (SELECT entity, list(DISTINCT lang) AS langs, coalesce(list_sort(list(DISTINCT o) FILTER (o IS NOT NULL)), []) AS labels
+      FROM seeds JOIN comp ON comp.n = seeds.s LEFT JOIN labels ON labels.s = seeds.s GROUP BY entity)
+SELECT entity, list_filter(['en', 'it'], lambda x: NOT coalesce(list_contains(langs, x), false)) AS missing, labels
+FROM e WHERE len(list_filter(['en', 'it'], lambda x: NOT coalesce(list_contains(langs, x), false))) > 0"""

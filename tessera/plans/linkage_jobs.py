@@ -72,6 +72,24 @@ def link_place_records(spark: SparkSession, tables_dir: str, write: bool = True,
     return links
 
 
+def link_places_by_fields(spark: SparkSession, tables_dir: str, write: bool = True, store_path: str | None = None) -> DataFrame:
+    """sameAs links from places of graphs ending 0-7 to those of the other mapped graphs, by name, category and region.
+
+    Names weigh twice as much as each of the others.  Writing is as in `link_place_records`.
+    """
+    quads = read_table(spark, tables_dir, "quads")
+    value = {"name": F.lower(F.trim("o")), "category": F.col("o"), "isInNUTS": F.col("o")}
+    fields = quads.where(F.col("p").isin([N.o(f) for f in value])).groupBy("g", "s").agg(
+        *[F.collect_set(F.when((F.col("p") == N.o(f)) & (v != ""), v)).alias(f) for f, v in value.items()]
+    )
+    records = gr.places(quads).join(fields, ["g", "s"]).withColumnRenamed("s", "id")
+    links = lk.weighted_links(records.where(_source_graphs()), records.where(~_source_graphs()), {"category": 1, "isInNUTS": 1})
+    if write:
+        links = staged(links, "link_places_by_fields")
+        gr.write_store(iri_quads(links, N.links, "source", OWL_SAME_AS, "target"), store_path or new_output_dir(spark, "link_places_by_fields"))
+    return links
+
+
 def top_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best 100 links per source record with confidence at least 0.75."""
     links = place_links(read_table(spark, tables_dir, "quads"), _source_graphs())
@@ -137,6 +155,43 @@ def aggregate_places(spark: SparkSession, tables_dir: str, write: bool = True, n
     return entities
 
 
+def merge_changed_members(spark: SparkSession, tables_dir: str, write: bool = True, now: dt.datetime | None = None,
+                          out: str | None = None, previous: str | None = None) -> DataFrame:
+    """Merge only new or changed member files into each aggregator's master, and report what each one added.
+
+    When writing, the folder `out` (a new one when None) gets the records of
+    every master and the memberships with new stamps for merged members.  With
+    `previous`, the `out` of an earlier run, its stamps decide what is due, and
+    skipped members keep their records from there.
+    """
+    memberships, files, datasets, runs, quads = (
+        read_table(spark, tables_dir, t) for t in ("memberships", "archive_files", "datasets", "runs", "quads")
+    )
+    pairs = ["aggregator_id", "file_id"]
+    if previous:
+        stamps = spark.read.parquet(f"{previous}/memberships")
+        memberships = stamps.unionByName(memberships.join(stamps, pairs, "left_anti").select(stamps.columns))
+    due = changed_items(memberships, files, runs).select(*pairs, F.lit(True).alias("due")).distinct()
+    members = merge_order(memberships).withColumnRenamed("group", "aggregator_id").join(due, pairs, "left").fillna(False, ["due"])
+    found = graph_files(files, datasets).select("file_id", "g").distinct()
+    master = members.join(file_places(found, quads), "file_id").select(*pairs, "rank", "due", "record", "key").distinct()
+    if previous:
+        kept = spark.read.parquet(f"{previous}/master").join(members.where(~F.col("due")), pairs)
+        master = master.where("due").unionByName(kept.select(master.columns))
+    if write:
+        out = out or new_output_dir(spark, "merge_changed_members")
+        master.select(*pairs, "rank", "due", "record", "key").write.parquet(f"{out}/merged")
+        master = spark.read.parquet(f"{out}/merged")
+        master.select(*pairs, "record", "key").write.parquet(f"{out}/master")
+        stamp = F.when(F.col("due"), F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
+        memberships.select(*pairs, "first_success", "last_success").distinct().join(members.select(*pairs, "due"), pairs).select(
+            *pairs, F.coalesce("first_success", stamp).alias("first_success"), F.coalesce(stamp, "last_success").alias("last_success")
+        ).write.parquet(f"{out}/memberships")
+    report = lk.merge_report(*[df.withColumnRenamed("aggregator_id", "group") for df in (members, master)])
+    action = F.when(F.col("due"), "merged").otherwise("skipped")
+    return report.select(F.col("group").alias("aggregator_id"), "file_id", action.alias("action"), "records", "matched")
+
+
 def merge_feeds(records: DataFrame, max_distance: int = 1) -> DataFrame:
     """Merge overlapping feeds into one row per real-world entity.
 
@@ -210,3 +265,20 @@ reach(agg, n, m) AS (SELECT agg, record, record FROM recs
 mr AS (SELECT agg, record, min(rank) AS rank FROM recs GROUP BY ALL)
 SELECT r.agg AS aggregator_id, r.n AS record, min(struct_pack(rk := mr.rank, m := r.m)).m AS entity
 FROM reach r JOIN mr ON mr.agg = r.agg AND mr.record = r.m GROUP BY r.agg, r.n"""
+
+
+MERGE_CHANGED_MEMBERS_SQL = f"""WITH {_PLACES},
+last_ok AS (SELECT object_id AS dataset_id, max(created) AS t FROM runs WHERE kind = 'dataset' AND status = 'success' GROUP BY ALL),
+m AS (SELECT DISTINCT m.aggregator_id, m.file_id, m.first_success, coalesce(m.last_success IS NULL OR l.t > m.last_success, false) AS due
+      FROM memberships m LEFT JOIN archive_files f USING (file_id) LEFT JOIN last_ok l USING (dataset_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY aggregator_id ORDER BY first_success NULLS LAST, file_id) AS rank FROM m),
+files AS (SELECT a.file_id, '{N.mapped}' || md5(CAST(d.publisher_id AS VARCHAR) || '-' || CAST(d.dataset_id AS VARCHAR) || '-' || a.file_target) AS g
+          FROM archive_files a JOIN datasets d USING (dataset_id)),
+recs AS (SELECT DISTINCT f.file_id, p.s AS record,
+           (SELECT min(lower(trim(q.o))) FROM quads q WHERE q.g = p.g AND q.s = p.s AND q.p = '{N.o("name")}') AS key
+         FROM files f JOIN places p USING (g)),
+held AS (SELECT r.*, recs.record, recs.key FROM ranked r LEFT JOIN recs USING (file_id))
+SELECT aggregator_id, file_id, CASE WHEN due THEN 'merged' ELSE 'skipped' END AS action, count(record) AS records,
+  count(CASE WHEN due AND EXISTS (SELECT 1 FROM held o WHERE o.aggregator_id = h.aggregator_id AND o.key = h.key
+                                  AND (NOT o.due OR o.rank < h.rank)) THEN 1 END) AS matched
+FROM held h GROUP BY aggregator_id, file_id, due"""

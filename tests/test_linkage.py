@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -68,3 +69,52 @@ def test_similarity_plan_is_an_equi_join(spark):
     df = spark.createDataFrame([(f"r{i}", n) for i, n in enumerate(NAMES)], "id string, value string")
     plan = lk.similarity_links(df, df, 1)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def edited(rng, text, n):
+    """`text` after `n` changes, made up for the test."""
+    text = list(text)
+    for _ in range(n):
+        at = rng.randrange(len(text))
+        text[at : at + rng.randrange(2)] = rng.choice(["", "x", "é"])
+    return "".join(text)
+
+
+def test_distances_that_grow_with_length(spark):
+    rng = random.Random(3)
+    base = ["".join(rng.choice("abcdé ") for _ in range(n)) for n in range(4, 64)]
+    left = base + [edited(rng, b, rng.randrange(7)) for b in base for _ in range(3)] + [None]
+    right = [edited(rng, b, rng.randrange(7)) for b in base for _ in range(4)] + [None]
+    frames = [spark.createDataFrame([(v,) for v in side], "value string") for side in (left, right)]
+    got = [tuple(r)[:3] for r in lk.relatively_similar(*frames, 10).collect()]
+    want = {(a, b, d) for a in left if a for b in right if b and (d := lev(a, b)) <= max(len(a), len(b)) // 10}
+    assert len(got) == len(set(got)) and set(got) == want and max(d for *_, d in want) >= 5
+
+
+def test_links_by_several_fields(spark, sf0001):
+    import duckdb
+    from fractions import Fraction
+
+    from tessera.plans.linkage_jobs import link_places_by_fields
+
+    rows = duckdb.sql(f"SELECT DISTINCT g, s, p, o FROM '{sf0001}/quads.parquet' WHERE starts_with(g, 'http://example.org/graph/mapped/')").fetchall()
+    places = {(g, s): {} for g, s, p, o in rows if p.endswith("#type") and o.endswith("#POI")}
+    for g, s, p, o in rows:
+        if (g, s) in places:
+            places[g, s].setdefault(p.rsplit("#", 1)[-1], set()).add(o)
+    want = {}
+    for (g1, s1), a in places.items():
+        for (g2, s2), b in places.items() if g1[-1] in "01234567" else ():
+            if g2[-1] in "01234567":
+                continue
+            names = [{n.strip(" ").lower() for n in r.get("name", ())} - {""} for r in (a, b)]
+            close = [(x, y) for x in names[0] for y in names[1] if abs(len(x) - len(y)) * 5 < max(len(x), len(y))]
+            score = max((1 - 5 * Fraction(lev(x, y), max(len(x), len(y))) for x, y in close), default=0)
+            if score <= 0:
+                continue
+            both = [bool(a[f] & b[f]) for f in ("category", "isInNUTS") if a.get(f) and b.get(f)]
+            confidence = (2 * score + sum(both)) / (2 + len(both))
+            if confidence >= Fraction(3, 4):
+                want[s1, s2] = max(want.get((s1, s2), 0), float(confidence))
+    got = {(r.source, r.target): r.confidence for r in link_places_by_fields(spark, sf0001, write=False).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want) and len(want) > 5
