@@ -173,6 +173,7 @@ def merge_changed_members(spark: SparkSession, tables_dir: str, write: bool = Tr
         memberships = stamps.unionByName(memberships.join(stamps, pairs, "left_anti").select(stamps.columns))
     due = changed_items(memberships, files, runs).select(*pairs, F.lit(True).alias("due")).distinct()
     members = merge_order(memberships).withColumnRenamed("group", "aggregator_id").join(due, pairs, "left").fillna(False, ["due"])
+    members = staged(members, "merge_changed_members") if write else members
     found = graph_files(files, datasets).select("file_id", "g").distinct()
     master = members.join(file_places(found, quads), "file_id").select(*pairs, "rank", "due", "record", "key").distinct()
     if previous:
