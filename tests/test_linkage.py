@@ -118,3 +118,22 @@ def test_links_by_several_fields(spark, sf0001):
                 want[s1, s2] = max(want.get((s1, s2), 0), float(confidence))
     got = {(r.source, r.target): r.confidence for r in link_places_by_fields(spark, sf0001, write=False).collect()}
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want) and len(want) > 5
+
+
+def test_merges_go_on_where_the_last_one_ended(spark, sf0001):
+    import datetime as dt
+    import tempfile
+
+    from tessera.plans.linkage_jobs import merge_changed_members
+
+    first, second = (f"{tempfile.mkdtemp(prefix='merge-')}/run" for _ in range(2))
+    now = dt.datetime(2016, 1, 2, tzinfo=dt.timezone.utc)
+    merged = merge_changed_members(spark, sf0001, now=now, out=first).collect()
+    again = merge_changed_members(spark, sf0001, now=now + dt.timedelta(1), out=second, previous=first).collect()
+    assert {r.action for r in merged} == {"merged", "skipped"} and {(r.action, r.matched) for r in again} == {("skipped", 0)}
+    assert {r[:2] + r[3:4] for r in map(tuple, merged)} == {r[:2] + r[3:4] for r in map(tuple, again)}
+    stamps, later = ({tuple(r) for r in spark.read.parquet(f"{run}/memberships").collect()} for run in (first, second))
+    due = {(r.aggregator_id, r.file_id) for r in merged if r.action == "merged"}
+    assert stamps == later and {s[:2] for s in stamps if s[3] == now.replace(tzinfo=None)} == due
+    master = [sorted(map(str, spark.read.parquet(f"{run}/master").collect())) for run in (first, second)]
+    assert master[0] == master[1] != []
