@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import ids
 from tessera.operators.components import connected_components, label_nodes
-from tessera.operators.graphs import in_mapped_graphs, places, same_as_links, typed_subjects
+from tessera.operators.graphs import in_mapped_graphs, places, same_as_links
 from tessera.vocab import DEFAULT, RDF_TYPE, Names
 
 

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import ids
 from tessera.operators import graphs as gr
 from tessera.operators import linkage as lk
 from tessera.operators.catalog import changed_items
