@@ -47,6 +47,18 @@ def test_replacing_a_graph_leaves_the_files_of_others(spark, store):
     assert {f: t for f, t in before.items() if "urn%3Ab" in f} == {f: t for f, t in after.items() if "urn%3Ab" in f} != {}
 
 
+def test_many_graphs_share_files(spark, tmp_path):
+    path = str(tmp_path / "many")
+    graphs = spark.range(3000).selectExpr("concat('urn:', id) AS g", "'s' AS s", "'urn:p' AS p", "'old' AS o", "'literal' AS o_kind",
+                                          "CAST(NULL AS string) AS datatype", "CAST(NULL AS string) AS lang")
+    gr.write_store(graphs, path)
+    assert sum(len(names) for _, _, names in os.walk(path)) < 300
+    gr.replace_in_store(graphs.where("g LIKE '%7'").withColumn("o", F.lit("new")), path)
+    gr.replace_in_store(graphs.where("g = 'urn:17'").withColumn("o", F.lit("newest")), path)
+    held = gr.read_store(spark, path)
+    assert {r.o: r["count"] for r in held.groupBy("o").count().collect()} == {"old": 2700, "new": 299, "newest": 1}
+
+
 def test_jobs_replace_their_own_graph_of_a_store(spark, sf0001, store):
     old = spark.createDataFrame([quad(DEFAULT.meta, "old"), quad(DEFAULT.links, "old")], QUADS)
     gr.replace_in_store(old, store)
