@@ -156,3 +156,11 @@ def test_listing_keeps_every_link(spark):
     links = "".join(f'<a href="http://example.org/{i}">x</a>' for i in range(5))
     pages = spark.createDataFrame([(1, f"<table><tr><td><h1>Data</h1>{links}</td></tr></table>")], "page_id long, html string")
     assert [len(r.links) for r in extract_listings(pages).collect()] == [5]
+
+
+def test_triple_files_are_opened_once(spark, tmp_path):
+    (tmp_path / "a.nt").write_text('<urn:s> <urn:p> "two\\nlines"@en .\nno statement\n')
+    quads, rejects = tr.load_triples(spark, spark.createDataFrame([(str(tmp_path / "a.nt"), "urn:g")], "path string, g string"))
+    (tmp_path / "a.nt").write_text("")
+    assert [tuple(r) for r in quads.collect()] == [("urn:g", "urn:s", "urn:p", "two\nlines", "literal", None, "en")]
+    assert [(r.line_no, r.text) for r in rejects.collect()] == [(2, "no statement")]
