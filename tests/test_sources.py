@@ -115,6 +115,23 @@ def test_delimited_dialects_round_trip(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_each_table_is_written_once_by_the_task_that_reads_its_file(spark, tmp_path):
+    header = ",".join(EVENT_COLUMNS)
+    for load, title in enumerate(["first", "second"]):
+        rows = []
+        for fid in (1, 2):
+            (tmp_path / f"{fid}.csv").write_text(f"{header}\n{title}" + "," * 15 + "\n\n" + "," * 15 + "\n")
+            rows.append((fid, str(tmp_path / f"{fid}.csv"), ",", '"'))
+        files = spark.createDataFrame(rows[load:], "file_id long, path string, delimiter string, quote string")
+        got = fj.ingest_event_files(spark, files, str(tmp_path / "out"))
+        assert sorted((r.file_id, r.row_num, r.category) for r in got.collect()) == [
+            (fid, *row) for fid, *_ in rows[load:] for row in [(0, title), (1, None)]]
+    assert sorted(str(p.relative_to(tmp_path)) for p in (tmp_path / "out/tables").rglob("*.parquet")) == [
+        "out/tables/file_id=1/table.parquet", "out/tables/file_id=2/table.parquet"]
+    stored = spark.read.parquet(str(tmp_path / "out/tables")).where("row_num = 0")
+    assert sorted((r.file_id, r.category) for r in stored.collect()) == [(1, "first"), (2, "second")]
+
+
 def test_catalog_scrapes(spark):
     # Made-up catalog documents.
     html = ('<table><tr><th>x</th></tr><tr><td><h1>Musei</h1><p>Elenco</p><p class="curator">Ufficio</p>'
