@@ -89,6 +89,13 @@ def test_workbooks(spark):
     assert got == [(0, "3/2/2014", "  Museo ", None), (1, None, None, None)]
 
 
+def test_workbooks_are_opened_where_they_lie(spark, tmp_path):
+    (tmp_path / "w.xlsx").write_bytes(_workbook([["a", "b"], *[[str(i), None] for i in range(3000)]]))
+    files = spark.createDataFrame([(str(tmp_path / "w.xlsx"),)], "path string")
+    got = wb.read_workbooks(files, ["b", "a"]).orderBy("row_num").select("row_num", "b", "a").collect()
+    assert [tuple(r) for r in got] == [(i, None, str(i)) for i in range(3000)]
+
+
 def test_delimited_dialects_round_trip(spark):
     import csv
 
