@@ -135,17 +135,33 @@ def weighted_links(source: DataFrame, target: DataFrame, weights: dict[str, int]
     return good.groupBy("source", "target").agg(F.max(gained / (possible * unit)).alias("confidence"))
 
 
-def similarity_links(left: DataFrame, right: DataFrame, k: int) -> DataFrame:
+def similarity_links(left: DataFrame, right: DataFrame, k: int, best: int | None = None) -> DataFrame:
     """Best distance per record pair: `(id1, id2, d)` over `left (id, value)` and `right (id, value)`.
 
     Records may carry several values; the best (smallest) distance of any
-    pair of their values counts.
+    pair of their values counts.  Records with more than one value bring all of
+    them along, so that each row can tell whether it is the best of its pair:
+    links, which may be many times the records, are never shuffled.
+
+    With `best`, only links that cannot be among the first `best` of their
+    `id1`, by distance and `id2`, may be left out.
     """
-    pairs = similar_values(left, right, k)
-    l = left.select(F.col("id").alias("id1"), F.col("value").alias("v1")).distinct()
-    r = right.select(F.col("id").alias("id2"), F.col("value").alias("v2")).distinct()
-    joined = pairs.join(l, "v1").join(r, "v2")
-    return joined.groupBy("id1", "id2").agg(F.min("d").alias("d"))
+
+    def side(df: DataFrame, mark: str) -> DataFrame:
+        values = F.sort_array(F.collect_set("value"))
+        records = df.groupBy(F.col("id").alias(f"id{mark}")).agg(values.alias("all"))
+        return records.select(f"id{mark}", F.when(F.size("all") > 1, F.col("all")).alias(f"all{mark}"), F.explode("all").alias(f"v{mark}"))
+
+    l, r = side(left, "1"), side(right, "2")
+    if best is not None:
+        # Of records with an equal value, those after the first `best` come after these in every list.
+        r = r.withColumn("n", F.row_number().over(Window.partitionBy("v2").orderBy("id2"))).where(F.col("n") <= best).drop("n")
+    joined = similar_values(left, right, k).join(l, "v1").join(r, "v2")
+    values1, values2 = (F.coalesce(F.col(f"all{m}"), F.array(f"v{m}")) for m in "12")
+    pairs = F.flatten(F.transform(values1, lambda a: F.transform(
+        values2, lambda b: F.struct(F.levenshtein(a, b).alias("d"), a.alias("v1"), b.alias("v2")))))
+    first = F.col("all1").isNull() & F.col("all2").isNull() | (F.array_min(pairs) == F.struct("d", "v1", "v2"))
+    return joined.where(first).select("id1", "id2", "d")
 
 
 def top_links(links: DataFrame, limit: int = 100, min_confidence: float = 0.75) -> DataFrame:

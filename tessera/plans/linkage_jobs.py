@@ -33,12 +33,15 @@ def place_names(quads: DataFrame) -> DataFrame:
     return gr.places(quads).join(names, ["g", "s"]).distinct()
 
 
-def place_links(quads: DataFrame, source_graphs) -> DataFrame:
-    """`(source, target, confidence)` from records of graphs matching `source_graphs` to all other mapped records."""
+def place_links(quads: DataFrame, source_graphs, best: int | None = None) -> DataFrame:
+    """`(source, target, confidence)` from records of graphs matching `source_graphs` to all other mapped records.
+
+    With `best`, links that cannot be among the first `best` of their source may be left out.
+    """
     recs = place_names(quads)
     src = recs.where(source_graphs).select(F.col("s").alias("id"), "value")
     tgt = recs.where(~source_graphs).select(F.col("s").alias("id"), "value")
-    links = lk.similarity_links(src, tgt, MAX_DISTANCE)
+    links = lk.similarity_links(src, tgt, MAX_DISTANCE, best)
     conf = F.lit(1.0) - F.col("d") / F.lit(NAME_THRESHOLD)
     return links.select(F.col("id1").alias("source"), F.col("id2").alias("target"), conf.alias("confidence")).where(
         F.col("confidence") >= MIN_CONFIDENCE

@@ -71,6 +71,13 @@ def test_similarity_plan_is_an_equi_join(spark):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_links_are_not_shuffled(spark):
+    df = spark.createDataFrame([(f"r{i}", n) for i, n in enumerate(NAMES)], "id string, value string")
+    plan = lk.similarity_links(df, df, 1)._jdf.queryExecution().executedPlan().toString()
+    above, joined, _ = plan.partition("Join")
+    assert joined and "Exchange" not in above and "Aggregate" not in above
+
+
 def edited(rng, text, n):
     """`text` after `n` changes, made up for the test."""
     text = list(text)
