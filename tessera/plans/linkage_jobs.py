@@ -94,7 +94,7 @@ def link_places_by_fields(spark: SparkSession, tables_dir: str, write: bool = Tr
 
 def top_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best 100 links per source record with confidence at least 0.75."""
-    links = place_links(read_table(spark, tables_dir, "quads"), _source_graphs())
+    links = place_links(read_table(spark, tables_dir, "quads"), _source_graphs(), best=100)
     return lk.top_links(links, 100, MIN_CONFIDENCE).select("source", "target", "confidence", "rank")
 
 

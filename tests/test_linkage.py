@@ -78,6 +78,19 @@ def test_links_are_not_shuffled(spark):
     assert joined and "Exchange" not in above and "Aggregate" not in above
 
 
+def test_best_links_need_few_targets_of_a_name(spark):
+    left = spark.createDataFrame([("s", "roma"), ("s", "pisa"), ("t", "pisa")], "id string, value string")
+    rows = [(f"{i:02d}", ("roma", "rome", "pisa")[i % 3]) for i in range(60)] + [("00", "pisa"), ("59", "roma")]
+    right = spark.createDataFrame(rows, "id string, value string")
+
+    def first(links):
+        ranked = links.select(F.col("id1").alias("source"), F.col("id2").alias("target"), (1 - F.col("d") / 4).alias("confidence"))
+        return sorted(map(tuple, lk.top_links(ranked, 5).collect()))
+
+    whole, few = lk.similarity_links(left, right, 1), lk.similarity_links(left, right, 1, best=5)
+    assert first(few) == first(whole) and len(first(few)) == 10 and few.count() < whole.count()
+
+
 def edited(rng, text, n):
     """`text` after `n` changes, made up for the test."""
     text = list(text)
