@@ -108,13 +108,17 @@ def graph_inventory(quads: DataFrame) -> DataFrame:
 
 
 def triples_to_records(quads: DataFrame, names: Names = DEFAULT) -> DataFrame:
-    """One property record per `(g, s)` of the mapped graphs: `types` and `props` (predicate to sorted values)."""
+    """One property record per `(g, s)` of the mapped graphs: `types` and `props` (predicate to sorted values).
+
+    Quads are dealt out by record once.  Grouping them first where they are
+    read would hold nearly all of a file's quads in memory, as few are repeated.
+    """
     per_pred = (
         quads.where(in_mapped_graphs(names))
         .select("g", "s", "p", "o")
-        .distinct()
+        .repartition("g", "s")
         .groupBy("g", "s", "p")
-        .agg(F.sort_array(F.collect_list("o")).alias("vals"))
+        .agg(F.sort_array(F.collect_set("o")).alias("vals"))
     )
     rec = per_pred.groupBy("g", "s").agg(F.map_from_entries(F.collect_list(F.struct("p", "vals"))).alias("props"))
     return rec.select(
