@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tessera.operators import graphs as gr
 from tessera.operators import quality as qa
 from tessera.vocab import DEFAULT as N
 from tessera.vocab import RDF_TYPE
@@ -17,6 +18,13 @@ def test_records_take_one_shuffle_of_all_quads(spark):
     g = N.mapped + "a"
     rows = [(g, "x", "name", v, "literal") for v in "bab"] + [(g, "x", RDF_TYPE, "T", "iri"), ("other", "x", "name", "c", "literal")]
     records = qa.triples_to_records(spark.createDataFrame(rows, COLUMNS))
-    assert [tuple(r) for r in records.collect()] == [(g, "x", ["T"], {"name": ["a", "b"], RDF_TYPE: ["T"]})]
     above, shuffled, below = plan(records).partition("Exchange")
     assert shuffled and "Aggregate" in above and "Exchange" not in below and "Aggregate" not in below
+    assert [tuple(r) for r in records.collect()] == [(g, "x", ["T"], {"name": ["a", "b"], RDF_TYPE: ["T"]})]
+
+
+def test_edges_of_resources_let_quads_pass_unsorted(spark):
+    rows = [("g", "x", RDF_TYPE, "T", "iri"), ("g", "y", "near", "x", "iri"), ("h", "y", "near", "x", "iri"), ("g", "y", "name", "x", "literal")]
+    edges = gr.describe_resources(spark.createDataFrame(rows, COLUMNS), spark.createDataFrame([("x",), ("x",)], "resource string"))
+    assert plan(edges).count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan(edges)
+    assert {tuple(r) for r in edges.collect()} == {("x", RDF_TYPE, "T", None), ("x", "near", None, "y")} and edges.count() == 2
